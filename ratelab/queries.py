@@ -267,3 +267,151 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series names across catalog, manifest, landing zone and raw rows."""
     t = Tables(spark, data_dir)
     return landing_plans.catalog_coverage(t.series_catalog, t.landing_manifest, t.landing_files, t.landed_observations)
+
+
+# ---------------------------------------------------------------- gates and audits
+
+from ratelab.operators import checks as _checks_ops  # noqa: E402
+from ratelab.plans import layers as layer_plans  # noqa: E402
+from ratelab.session import new_run_dir  # noqa: E402
+from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer  # noqa: E402
+
+BRONZE_KEY = list(BRONZE.keys)
+SILVER_KEY = list(SILVER.keys)
+
+
+def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate: every catalogued series has raw rows; fails naming the empty ones."""
+    t = Tables(spark, data_dir)
+    counts = _checks_ops.rows_per_name_report(t.series_catalog, t.landed_observations)
+    report = _checks_ops.materialize_report(counts.withColumn("passed", F.col("rows") > 0))
+    return _checks_ops.enforce(report, "raw rows per catalogued series", ~F.col("passed"), "series_name", "rows")
+
+
+def check_nulls(spark: SparkSession, data_dir: str, table: str = "landed_observations", columns=None) -> DataFrame:
+    """Gate: listed columns hold no null; fails naming the dataset with counts per column."""
+    cols = list(BRONZE.required) if columns is None else list(columns)
+    report = _checks_ops.materialize_report(_checks_ops.null_count_report(Tables(spark, data_dir).__getattr__(table), cols))
+    return _checks_ops.enforce(report, table, F.col("null_count") > 0, "column_name", "null_count")
+
+
+def check_unique_key(spark: SparkSession, data_dir: str, table: str = "landed_observations", keys=None) -> DataFrame:
+    """Gate: a business key never repeats; fails with the count of repeated key values."""
+    key = BRONZE_KEY if keys is None else list(keys)
+    rep = _checks_ops.unique_key_report(Tables(spark, data_dir).__getattr__(table), key)
+    report = _checks_ops.materialize_report(rep.withColumn("passed", F.col("repeated_keys") == 0))
+    return _checks_ops.enforce(report, table, ~F.col("passed"), None, "repeated_keys")
+
+
+def check_row_count(spark: SparkSession, data_dir: str, expected: int = 60) -> DataFrame:
+    """Gate: every rate series has exactly ``expected`` monthly rows; gaps are not examined."""
+    counts = real_rate_by_series(spark, data_dir).groupBy("series_name").agg(F.count(F.lit(1)).alias("row_count"))
+    report = _checks_ops.materialize_report(counts.withColumn("passed", F.col("row_count") == expected))
+    return _checks_ops.enforce(report, "monthly rows per rate series", ~F.col("passed"), "series_name", "row_count")
+
+
+def dq_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gate rule of bronze and silver with its failing count; never fails."""
+    t = Tables(spark, data_dir)
+    bronze = _checks_ops.gate_summary(t.landed_observations, "bronze", BRONZE.required, BRONZE.keys)
+    silver = _checks_ops.gate_summary(t.typed_observations, "silver", SILVER.required, SILVER.keys)
+    return bronze.unionByName(silver)
+
+
+def _raw_layers(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    return [("bronze", t.landed_observations, BRONZE_KEY), ("silver", t.typed_observations, SILVER_KEY)]
+
+
+def idempotency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and repeated keys per layer; prints them, then fails at the first table with repeats."""
+    report = _checks_ops.materialize_report(_checks_ops.duplicate_key_report(_raw_layers(spark, data_dir)))
+    return layer_plans.enforce_layer_report(report)
+
+
+def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated business keys per layer table; never fails."""
+    return _checks_ops.duplicate_key_report(_raw_layers(spark, data_dir)).drop("row_count")
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw rows into typed rows and a quarantine with reasons; both are written.
+
+    Returns the quarantine as stored.
+    """
+    run = new_run_dir(spark, "quarantine_bad_rows")
+    good, quarantine = obs_plans.split_typed(Tables(spark, data_dir).landed_observations)
+    good.write.parquet(f"{run}/typed")
+    quarantine.write.parquet(f"{run}/quarantine")
+    return spark.read.schema(quarantine.schema).parquet(f"{run}/quarantine")
+
+
+# ---------------------------------------------------------------- layer loads
+
+
+def layer_paths(spark: SparkSession, label: str) -> layer_plans.LayerPaths:
+    """Fresh table and staging folders for one run of a job."""
+    run = new_run_dir(spark, label)
+    return layer_plans.LayerPaths(root=f"{run}/tables", run_dir=f"{run}/staging")
+
+
+def seed_layer(spark: SparkSession, rows: DataFrame, path: str, layer) -> None:
+    """Store ``rows`` as the starting state of a layer table."""
+    layer.with_partition_columns(conform(rows, layer)).write.mode("errorifexists").partitionBy(
+        *layer.partition_columns
+    ).parquet(path)
+
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landing data file into bronze after its gates; the table after one run."""
+    paths = layer_paths(spark, "bronze_load")
+    layer_plans.bronze_load(spark, Tables(spark, data_dir).landing_files, paths, run_timestamp())
+    return read_layer(spark, paths.bronze, BRONZE)
+
+
+def bronze_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze load that quarantines bad files and inserts the rest; the table after one run."""
+    paths = layer_paths(spark, "bronze_load_quarantine")
+    layer_plans.bronze_load_quarantine(spark, Tables(spark, data_dir).landing_files, paths, run_timestamp())
+    return read_layer(spark, paths.bronze, BRONZE)
+
+
+def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type all raw rows and upsert them into silver (seeded with the typed table) after strict gates."""
+    t = Tables(spark, data_dir)
+    paths = layer_paths(spark, "silver_load")
+    seed_layer(spark, t.typed_observations, paths.silver, SILVER)
+    layer_plans.silver_load(spark, t.landed_observations, paths, run_timestamp())
+    return read_layer(spark, paths.silver, SILVER)
+
+
+def silver_load_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine untypable rows, resolve repeats by the latest read, upsert silver."""
+    t = Tables(spark, data_dir)
+    paths = layer_paths(spark, "silver_load_latest_file")
+    seed_layer(spark, t.typed_observations, paths.silver, SILVER)
+    layer_plans.silver_load_latest_file(spark, t.landed_observations, paths, run_timestamp())
+    return read_layer(spark, paths.silver, SILVER)
+
+
+def gold_load(spark: SparkSession, data_dir: str, expected_months: int | None = None) -> DataFrame:
+    """Monthly real-rate metrics of the typed table, gated and upserted into an empty gold."""
+    t = Tables(spark, data_dir)
+    paths = layer_paths(spark, "gold_load")
+    layer_plans.gold_load(spark, t.typed_observations, t.series_catalog, paths, run_timestamp(), expected_months)
+    return read_layer(spark, paths.gold, GOLD)
+
+
+def layered_rerun(spark: SparkSession, data_dir: str, landing_prefix: str | None = None, paths=None) -> DataFrame:
+    """Bronze, silver and gold over a landing directory, then the duplicate-key report.
+
+    Stops at the first failing gate; the report covers the layers stored and
+    fails on a repeated key. Pass the same ``paths`` again to rerun on stored tables.
+    """
+    t = Tables(spark, data_dir)
+    landing = t.landing_files
+    if landing_prefix:
+        landing = landing.where(F.col("path").startswith(landing_prefix))
+    paths = paths or layer_paths(spark, "layered_rerun")
+    report, _ = layer_plans.run_layers(spark, landing, t.series_catalog, paths, run_timestamp())
+    return layer_plans.enforce_layer_report(report)
