@@ -177,15 +177,24 @@ def silver_load(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, run_t
     check_stored_keys(spark, paths.silver, SILVER, staged.select("series_name").distinct())
 
 
-def silver_load_latest_file(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, run_time: dt.datetime) -> None:
-    """Quarantine untypable rows, keep the latest read per series date, then upsert silver."""
+def latest_file_batch(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, run_time: dt.datetime) -> DataFrame:
+    """Quarantine untypable rows with their reason and stage the latest read per series date."""
     good, quarantine = obs_plans.split_typed(bronze)
     quarantine.write.mode("append").parquet(paths.silver_quarantine)
     winners = obs_plans.latest_typed_values(good)
     batch = conform(winners.withColumn("updated_at", F.lit(run_time)), SILVER)
-    staged = stage(spark, batch, paths.staging("silver_batch"))
+    return stage(spark, batch, paths.staging("silver_batch"))
+
+
+def silver_load_latest_file(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, run_time: dt.datetime) -> DataFrame:
+    """Quarantine untypable rows, keep the latest read per series date, then upsert silver.
+
+    Returns the staged batch of winners.
+    """
+    staged = latest_file_batch(spark, bronze, paths, run_time)
     upsert_into(spark, paths.silver, SILVER, staged, paths.staging("silver_rebuilt"))
     check_stored_keys(spark, paths.silver, SILVER, staged.select("series_name").distinct())
+    return staged
 
 
 # ---------------------------------------------------------------- gold

@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab.functions.time import run_timestamp
+from ratelab.functions.typing import with_typed_columns
+from ratelab.operators import approx as approx_ops
+from ratelab.operators import checks as check_ops
+from ratelab.plans import commit as commit_plans
 from ratelab.plans import landing as landing_plans
+from ratelab.plans import layers as layer_plans
 from ratelab.plans import observations as obs_plans
 from ratelab.plans import rates as rate_plans
 from ratelab.plans import series as series_plans
+from ratelab.session import new_run_dir
+from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer
 from ratelab.sources.tables import Tables
 
-
 def default_rate_series(catalog: DataFrame) -> str:
     """The deflated rate series listed first in the catalog (smallest series_id).
 
@@ -271,10 +277,6 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gates and audits
 
-from ratelab.operators import checks as _checks_ops  # noqa: E402
-from ratelab.plans import layers as layer_plans  # noqa: E402
-from ratelab.session import new_run_dir  # noqa: E402
-from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer  # noqa: E402
 
 BRONZE_KEY = list(BRONZE.keys)
 SILVER_KEY = list(SILVER.keys)
@@ -283,38 +285,38 @@ SILVER_KEY = list(SILVER.keys)
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate: every catalogued series has raw rows; fails naming the empty ones."""
     t = Tables(spark, data_dir)
-    counts = _checks_ops.rows_per_name_report(t.series_catalog, t.landed_observations)
-    report = _checks_ops.materialize_report(counts.withColumn("passed", F.col("rows") > 0))
-    return _checks_ops.enforce(report, "raw rows per catalogued series", ~F.col("passed"), "series_name", "rows")
+    counts = check_ops.rows_per_name_report(t.series_catalog, t.landed_observations)
+    report = check_ops.materialize_report(counts.withColumn("passed", F.col("rows") > 0))
+    return check_ops.enforce(report, "raw rows per catalogued series", ~F.col("passed"), "series_name", "rows")
 
 
 def check_nulls(spark: SparkSession, data_dir: str, table: str = "landed_observations", columns=None) -> DataFrame:
     """Gate: listed columns hold no null; fails naming the dataset with counts per column."""
     cols = list(BRONZE.required) if columns is None else list(columns)
-    report = _checks_ops.materialize_report(_checks_ops.null_count_report(Tables(spark, data_dir).__getattr__(table), cols))
-    return _checks_ops.enforce(report, table, F.col("null_count") > 0, "column_name", "null_count")
+    report = check_ops.materialize_report(check_ops.null_count_report(Tables(spark, data_dir).__getattr__(table), cols))
+    return check_ops.enforce(report, table, F.col("null_count") > 0, "column_name", "null_count")
 
 
 def check_unique_key(spark: SparkSession, data_dir: str, table: str = "landed_observations", keys=None) -> DataFrame:
     """Gate: a business key never repeats; fails with the count of repeated key values."""
     key = BRONZE_KEY if keys is None else list(keys)
-    rep = _checks_ops.unique_key_report(Tables(spark, data_dir).__getattr__(table), key)
-    report = _checks_ops.materialize_report(rep.withColumn("passed", F.col("repeated_keys") == 0))
-    return _checks_ops.enforce(report, table, ~F.col("passed"), None, "repeated_keys")
+    rep = check_ops.unique_key_report(Tables(spark, data_dir).__getattr__(table), key)
+    report = check_ops.materialize_report(rep.withColumn("passed", F.col("repeated_keys") == 0))
+    return check_ops.enforce(report, table, ~F.col("passed"), None, "repeated_keys")
 
 
 def check_row_count(spark: SparkSession, data_dir: str, expected: int = 60) -> DataFrame:
     """Gate: every rate series has exactly ``expected`` monthly rows; gaps are not examined."""
     counts = real_rate_by_series(spark, data_dir).groupBy("series_name").agg(F.count(F.lit(1)).alias("row_count"))
-    report = _checks_ops.materialize_report(counts.withColumn("passed", F.col("row_count") == expected))
-    return _checks_ops.enforce(report, "monthly rows per rate series", ~F.col("passed"), "series_name", "row_count")
+    report = check_ops.materialize_report(counts.withColumn("passed", F.col("row_count") == expected))
+    return check_ops.enforce(report, "monthly rows per rate series", ~F.col("passed"), "series_name", "row_count")
 
 
 def dq_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gate rule of bronze and silver with its failing count; never fails."""
     t = Tables(spark, data_dir)
-    bronze = _checks_ops.gate_summary(t.landed_observations, "bronze", BRONZE.required, BRONZE.keys)
-    silver = _checks_ops.gate_summary(t.typed_observations, "silver", SILVER.required, SILVER.keys)
+    bronze = check_ops.gate_summary(t.landed_observations, "bronze", BRONZE.required, BRONZE.keys)
+    silver = check_ops.gate_summary(t.typed_observations, "silver", SILVER.required, SILVER.keys)
     return bronze.unionByName(silver)
 
 
@@ -325,13 +327,13 @@ def _raw_layers(spark: SparkSession, data_dir: str):
 
 def idempotency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and repeated keys per layer; prints them, then fails at the first table with repeats."""
-    report = _checks_ops.materialize_report(_checks_ops.duplicate_key_report(_raw_layers(spark, data_dir)))
+    report = check_ops.materialize_report(check_ops.duplicate_key_report(_raw_layers(spark, data_dir)))
     return layer_plans.enforce_layer_report(report)
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated business keys per layer table; never fails."""
-    return _checks_ops.duplicate_key_report(_raw_layers(spark, data_dir)).drop("row_count")
+    return check_ops.duplicate_key_report(_raw_layers(spark, data_dir)).drop("row_count")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,3 +417,40 @@ def layered_rerun(spark: SparkSession, data_dir: str, landing_prefix: str | None
     paths = paths or layer_paths(spark, "layered_rerun")
     report, _ = layer_plans.run_layers(spark, landing, t.series_catalog, paths, run_timestamp())
     return layer_plans.enforce_layer_report(report)
+
+
+# ---------------------------------------------------------------- sketches
+
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each series' typed values."""
+    typed = with_typed_columns(Tables(spark, data_dir).landed_observations)
+    return approx_ops.value_quantiles(typed)
+
+
+def approx_distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: exact row count and an estimate of its distinct typed dates."""
+    typed = with_typed_columns(Tables(spark, data_dir).landed_observations)
+    est = approx_ops.distinct_estimate(typed, "series_name", "reference_date")
+    return est.withColumnRenamed("distinct", "distinct_dates")
+
+
+def approx_heavy_series(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Series holding at least ``share`` of all raw rows, to plan around skew."""
+    return approx_ops.heavy_groups(Tables(spark, data_dir).landed_observations, "series_name", share)
+
+
+# ---------------------------------------------------------------- committed runs
+
+
+
+def all_layers_atomic_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landing files through bronze, silver and gold as one committed version.
+
+    Returns rows and repeated keys of the committed layers, as readers see them.
+    """
+    t = Tables(spark, data_dir)
+    root = new_run_dir(spark, "all_layers_atomic_commit")
+    commit_plans.commit_run(spark, t.landing_files, t.series_catalog, root)
+    return check_ops.materialize_report(commit_plans.committed_report(spark, root))
