@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,6 +258,7 @@ def run_layers(
     """
     stored = list(stored or [])
     stopped = None
+    paths = replace(paths, run_dir=f"{paths.run_dir}/{run_time:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
     try:
         bronze_load(spark, landing, paths, run_time)
         stored = _add(stored, "bronze")
