@@ -43,7 +43,7 @@ def append_new_rows(spark: SparkSession, path: str, layer: Layer, batch: DataFra
     try:
         count = new_rows.count()
         if count:
-            layer.with_partition_columns(new_rows).write.mode("append").partitionBy(*layer.partition_columns).parquet(path)
+            layer.for_write(new_rows).write.mode("append").partitionBy(*layer.partition_columns).parquet(path)
     finally:
         new_rows.unpersist()
     return count
@@ -57,6 +57,7 @@ def upsert_into(spark: SparkSession, path: str, layer: Layer, batch: DataFrame,
     target = read_layer(spark, path, layer, with_partitions=True)
     touched = source.select(*parts).distinct()
     rebuilt = upsert(target.join(touched, parts, "left_semi"), source, layer.keys)
+    rebuilt = rebuilt.repartition(*layer.spread) if layer.spread else rebuilt
     rebuilt.write.mode("overwrite").partitionBy(*parts).parquet(staging_path)
     staged = spark.read.schema(layer.stored_schema()).parquet(staging_path)
     (
@@ -71,7 +72,7 @@ def replace_partitions(spark: SparkSession, path: str, layer: Layer, rows: DataF
     """Replace whole partitions with ``rows`` (partitions absent from ``rows`` stay)."""
     create_if_absent(spark, path, layer)
     parts = layer.partition_columns
-    layer.with_partition_columns(rows).write.mode("overwrite").partitionBy(*parts).parquet(staging_path)
+    layer.for_write(rows).write.mode("overwrite").partitionBy(*parts).parquet(staging_path)
     staged = spark.read.schema(layer.stored_schema()).parquet(staging_path)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 

@@ -359,7 +359,7 @@ def layer_paths(spark: SparkSession, label: str) -> layer_plans.LayerPaths:
 
 def seed_layer(spark: SparkSession, rows: DataFrame, path: str, layer) -> None:
     """Store ``rows`` as the starting state of a layer table."""
-    layer.with_partition_columns(conform(rows, layer)).write.mode("errorifexists").partitionBy(
+    layer.for_write(conform(rows, layer)).write.mode("errorifexists").partitionBy(
         *layer.partition_columns
     ).parquet(path)
 

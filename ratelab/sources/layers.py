@@ -27,6 +27,10 @@ class Layer:
     keys: tuple[str, ...]
     required: tuple[str, ...]
     partitions: dict = field(default_factory=dict)  # partition column -> expression over table columns
+    # Columns that spread rows over write tasks: each value set is bounded in
+    # size (a series-year of silver, one file of bronze), so a hot series never
+    # lands in one task, and each partition gets few files.
+    spread: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -40,6 +44,11 @@ class Layer:
         extra = [T.StructField(c, T.IntegerType()) for c in self.partitions if c not in self.columns]
         return T.StructType(list(self.schema.fields) + extra)
 
+    def for_write(self, df: DataFrame) -> DataFrame:
+        """Rows with partition columns, grouped into write tasks by ``spread``."""
+        rows = self.with_partition_columns(df)
+        return rows.repartition(*self.spread) if self.spread else rows
+
     def with_partition_columns(self, df: DataFrame) -> DataFrame:
         """Table rows in table column order plus derived partition columns."""
         derived = [expr().alias(c) for c, expr in self.partitions.items() if c not in self.columns]
@@ -64,6 +73,7 @@ BRONZE = Layer(
     keys=("series_name", "data", "source_file"),
     required=("series_name", "data", "valor", "source_file"),
     partitions={"series_name": lambda: F.col("series_name")},
+    spread=("series_name", "source_file"),
 )
 
 SILVER = Layer(
@@ -80,6 +90,7 @@ SILVER = Layer(
     keys=("series_name", "reference_date"),
     required=("series_name", "reference_date", "value_pct"),
     partitions={"series_name": lambda: F.col("series_name"), "ref_year": _year_of("reference_date")},
+    spread=("series_name", "ref_year"),
 )
 
 GOLD = Layer(
@@ -98,6 +109,7 @@ GOLD = Layer(
     keys=("series_name", "reference_month"),
     required=("series_name", "reference_month", "nominal_pct", "inflation_pct", "real_pct"),
     partitions={"series_name": lambda: F.col("series_name")},
+    spread=("series_name",),
 )
 
 QUARANTINE_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("reason", T.StringType())])
