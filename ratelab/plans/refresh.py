@@ -67,5 +67,9 @@ def refresh_gold_after_silver_change(
     rows = layer_plans.stage(
         spark, recompute_series(new_silver, catalog, affected, run_time), paths.staging("gold_rows")
     )
-    replace_partitions(spark, paths.gold, GOLD, rows, paths.staging("gold_rebuilt"))
+    # A bucket holds other series too: they keep their rows and stamps.
+    buckets = GOLD.with_partition_columns(rows).select(*GOLD.partition_columns).distinct()
+    stored = read_layer(spark, paths.gold, GOLD, with_partitions=True).join(buckets, GOLD.partition_columns, "left_semi")
+    kept = stored.join(affected, "series_name", "left_anti").select(*GOLD.columns)
+    replace_partitions(spark, paths.gold, GOLD, kept.unionByName(rows), paths.staging("gold_rebuilt"))
     return affected

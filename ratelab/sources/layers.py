@@ -1,9 +1,10 @@
 """Layer tables (bronze, silver, gold) stored as partitioned Parquet folders.
 
 A ``Layer`` fixes a table's columns, business key, required columns and storage
-partitioning. Partition columns derive from the key, so a row never moves
-partition and an upsert rewrites only the partitions its batch touches:
-bronze by series, silver by series and year of the date, gold by series.
+partitioning. Every layer is partitioned by a fixed number of hash buckets of the
+series name: the folder count stays bounded however many series there are, a
+row never moves partition (the bucket derives from the key), and an upsert
+rewrites only the buckets its batch touches.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ class Layer:
     required: tuple[str, ...]
     partitions: dict = field(default_factory=dict)  # partition column -> expression over table columns
     # Columns that spread rows over write tasks: each value set is bounded in
-    # size (a series-year of silver, one file of bronze), so a hot series never
-    # lands in one task, and each partition gets few files.
+    # size (a series of silver or gold, one file of bronze), so a hot series
+    # never lands in one task, and each partition gets few files.
     spread: tuple[str, ...] = ()
 
     @property
@@ -55,8 +56,12 @@ class Layer:
         return df.select(*[F.col(c) for c in self.columns], *derived)
 
 
-def _year_of(col: str):
-    return lambda: F.year(F.col(col)).cast("int")
+# Hash buckets of the series name that partition every layer table.
+SERIES_BUCKETS = 16
+
+
+def _series_bucket():
+    return F.pmod(F.xxhash64(F.col("series_name")), F.lit(SERIES_BUCKETS)).cast("int")
 
 
 BRONZE = Layer(
@@ -72,7 +77,7 @@ BRONZE = Layer(
     ),
     keys=("series_name", "data", "source_file"),
     required=("series_name", "data", "valor", "source_file"),
-    partitions={"series_name": lambda: F.col("series_name")},
+    partitions={"bucket": _series_bucket},
     spread=("series_name", "source_file"),
 )
 
@@ -89,8 +94,8 @@ SILVER = Layer(
     ),
     keys=("series_name", "reference_date"),
     required=("series_name", "reference_date", "value_pct"),
-    partitions={"series_name": lambda: F.col("series_name"), "ref_year": _year_of("reference_date")},
-    spread=("series_name", "ref_year"),
+    partitions={"bucket": _series_bucket},
+    spread=("series_name",),
 )
 
 GOLD = Layer(
@@ -108,7 +113,7 @@ GOLD = Layer(
     ),
     keys=("series_name", "reference_month"),
     required=("series_name", "reference_month", "nominal_pct", "inflation_pct", "real_pct"),
-    partitions={"series_name": lambda: F.col("series_name")},
+    partitions={"bucket": _series_bucket},
     spread=("series_name",),
 )
 
