@@ -121,17 +121,15 @@ def real_rate_by_series(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def real_rate_monthly(typed: DataFrame, catalog: DataFrame, series_name: str) -> DataFrame:
+def real_rate_monthly(typed: DataFrame, catalog: DataFrame, series_name: str, deflator_name: str) -> DataFrame:
     """The monthly real-rate metrics of one rate series.
 
-    Only the series and its deflator are read: the name filter is a literal and
-    reaches the Parquet scan.
+    Only the series and its deflator are read: the names are literals, so the
+    filter reaches the Parquet scan and row groups of other series are skipped.
     """
-    pairs = deflated_series(catalog).where(F.col("series_name") == series_name)
-    deflator = pairs.select("deflator_name")
-    wanted = pairs.select("series_name").unionByName(deflator.withColumnRenamed("deflator_name", "series_name"))
+    rows = typed.where(F.col("series_name").isin(series_name, deflator_name))
     return (
-        real_rate_by_series(typed.join(wanted, "series_name", "left_semi"), catalog)
+        real_rate_by_series(rows, catalog)
         .where(F.col("series_name") == series_name)
         .drop("series_name")
     )

@@ -28,16 +28,16 @@ from ratelab.session import new_run_dir
 from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer
 from ratelab.sources.tables import Tables
 
-def default_rate_series(catalog: DataFrame) -> str:
-    """The deflated rate series listed first in the catalog (smallest series_id).
-
-    A one-row lookup in the catalog, a table of one row per series.
-    """
+def rate_series_pair(catalog: DataFrame, series_name: str | None = None) -> tuple[str, str]:
+    """``(rate series, its deflator)`` from the catalog; by default the deflated rate
+    series listed first (smallest series_id). A lookup in a table of one row per series."""
     pairs = rate_plans.deflated_series(catalog).join(catalog.select("series_name", "series_id"), "series_name")
-    row = pairs.orderBy("series_id").select("series_name").first()
+    if series_name is not None:
+        pairs = pairs.where(F.col("series_name") == series_name)
+    row = pairs.orderBy("series_id").select("series_name", "deflator_name").first()
     if row is None:
-        raise ValueError("the catalog lists no rate series with a deflator")
-    return row[0]
+        raise ValueError(f"no deflated rate series {series_name or ''} in the catalog")
+    return row[0], row[1]
 
 
 # ---------------------------------------------------------------- monthly real rates
@@ -47,8 +47,8 @@ def real_rate_monthly(spark: SparkSession, data_dir: str, series_name: str | Non
     """Monthly mean nominal rate, inflation, real rate and 12-month real rate of one series."""
     t = Tables(spark, data_dir)
     catalog = t.series_catalog
-    name = series_name or default_rate_series(catalog)
-    return rate_plans.real_rate_monthly(t.typed_observations, catalog, name)
+    name, deflator = rate_series_pair(catalog, series_name)
+    return rate_plans.real_rate_monthly(t.typed_observations, catalog, name, deflator)
 
 
 def real_rate_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
