@@ -93,7 +93,7 @@ def enforce(report: DataFrame, dataset: str, failed, label_col: str | None = Non
     if bad:
         failures = {}
         for i, row in enumerate(bad):
-            label = row[label_col] if label_col else f"rule{i}"
+            label = row[label_col] if label_col else (count_col or f"rule{i}")
             failures[str(label)] = row[count_col] if count_col else False
         raise DataQualityError(dataset, failures)
     return report
