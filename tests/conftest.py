@@ -33,11 +33,3 @@ def data_root():
 def sf_dir(data_root):
     """The small scale folder most tests run on."""
     return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root):
-    """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
