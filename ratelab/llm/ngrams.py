@@ -55,9 +55,10 @@ def hashed_blocks(
     shift = np.uint32(32 - int(buckets).bit_length() + 1)
     for owners, block in _blocks(texts):
         joined = "\n" + "\n".join(block) + "\n" * max(sizes)
-        chars = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
+        chars = np.frombuffer(bytearray(joined.encode("utf-32-le", "replace")), dtype=np.uint32)
         n_all = len(joined) - max(sizes) + 1
         space = (chars == 32) | ((chars >= 9) & (chars <= 13)) | (chars == 160)
+        chars[space] = 32
         lengths = np.fromiter(map(len, block), dtype=np.int64, count=len(block)) + 1
         starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
         code = chars[:n_all] * np.uint32(0x9E3779B1)

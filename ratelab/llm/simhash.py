@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelab.llm import bktree
 from ratelab.llm.components import least_members
@@ -66,7 +67,7 @@ def fingerprint(text: str | None) -> int:
     return code - (1 << 64) if code >> 63 else code
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _fingerprints(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(text) for text in texts], dtype="int64")
 
