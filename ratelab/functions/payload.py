@@ -59,14 +59,19 @@ def _reject_constant(name):
     raise ValueError(f"{name} is not JSON")
 
 
+def _encodable(text: str) -> str:
+    """The text with U+FFFD for each half of a surrogate pair that stands alone."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _as_text(value):
     if value is None:
         return None
     if isinstance(value, str):
-        return str(value)
+        return _encodable(str(value))
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _encodable(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
 
 
 def inspect_payload(raw) -> dict:
@@ -110,7 +115,7 @@ def inspect_payload(raw) -> dict:
     non_string = 0
     items = []
     for item in value:
-        extra.update(k for k in item if k not in OBSERVATION_KEYS)
+        extra.update(_encodable(k) for k in item if k not in OBSERVATION_KEYS)
         if any(k in item and item[k] is not None and not _is_plain_string(item[k]) for k in OBSERVATION_KEYS):
             non_string += 1
         items.append({DATE_KEY: _as_text(item.get(DATE_KEY)), VALUE_KEY: _as_text(item.get(VALUE_KEY))})
@@ -136,6 +141,27 @@ def _inspect_payloads(contents: pd.Series) -> pd.DataFrame:
     )
 
 
+@F.pandas_udf(T.StructType(PAYLOAD_TYPE.fields[:2]))
+def _judge_payloads(contents: pd.Series) -> pd.DataFrame:
+    found = [inspect_payload(c) for c in contents]
+    return pd.DataFrame(
+        {
+            "verdict": [f["verdict"] for f in found],
+            "item_index": pd.array([f["item_index"] for f in found], dtype="Int32"),
+        }
+    )
+
+
+# A deterministic function would be called once more for each filter on its result.
+_inspect_payloads = _inspect_payloads.asNondeterministic()
+_judge_payloads = _judge_payloads.asNondeterministic()
+
+
+def judge(content) -> Column:
+    """Struct column ``verdict, item_index``: ``inspect`` without the items, for audits."""
+    return _judge_payloads(as_col(content))
+
+
 def inspect(content) -> Column:
     """Struct column ``verdict, item_index, extra_keys, non_string_items, items`` of a payload."""
     return _inspect_payloads(as_col(content))

@@ -7,7 +7,7 @@ partition, so a series holding a third of all rows still spreads over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rank error of the quantile sketch is at most n / QUANTILE_ACCURACY.
@@ -38,10 +38,8 @@ def heavy_groups(df: DataFrame, group: str = "series_name", share: float = 0.01)
 
     Counting per group is the cheapest exact answer here: partial aggregation
     leaves one row per group and partition before the shuffle, and the group
-    count (series) is small. The total comes from the same small result.
+    count (series) is small. The total is a scalar subquery over the same counts.
     """
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("est_rows") >= F.lit(share) * F.col("_total")).select(
-        group, "est_rows"
-    )
+    total = counts.agg(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(share) * total)

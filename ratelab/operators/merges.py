@@ -35,7 +35,7 @@ def append_new_rows(spark: SparkSession, path: str, layer: Layer, batch: DataFra
     those values, so a new file is compared with its own earlier rows only.
     """
     create_if_absent(spark, path, layer)
-    target = read_layer(spark, path, layer)
+    target = read_layer(spark, path, layer, with_partitions=True).where(layer.touched_by(batch)).select(*layer.columns)
     if narrow_by:
         bounds = batch.select(*narrow_by).distinct()
         target = target.join(bounds, list(narrow_by), "left_semi")
@@ -54,9 +54,8 @@ def upsert_into(spark: SparkSession, path: str, layer: Layer, batch: DataFrame,
     create_if_absent(spark, path, layer)
     parts = layer.partition_columns
     source = layer.with_partition_columns(batch)
-    target = read_layer(spark, path, layer, with_partitions=True)
-    touched = source.select(*parts).distinct()
-    rebuilt = upsert(target.join(touched, parts, "left_semi"), source, layer.keys)
+    target = read_layer(spark, path, layer, with_partitions=True).where(layer.touched_by(batch))
+    rebuilt = upsert(target, source, layer.keys)
     rebuilt = rebuilt.repartition(*layer.spread) if layer.spread else rebuilt
     rebuilt.write.mode("overwrite").partitionBy(*parts).parquet(staging_path)
     staged = spark.read.schema(layer.stored_schema()).parquet(staging_path)

@@ -34,6 +34,10 @@ COMMIT_LOG = T.StructType(
 )
 
 
+#: Bronze rows with the time their file was written, which decides between files of one run.
+BRONZE_VERSION = T.StructType([*BRONZE.schema.fields, T.StructField("modified_at", T.TimestampType())])
+
+
 def _commits(spark: SparkSession, root: str) -> list:
     try:
         return spark.read.schema(COMMIT_LOG).parquet(f"{root}/_commits").orderBy("committed_at").collect()
@@ -46,13 +50,13 @@ def committed_layers(spark: SparkSession, root: str) -> dict:
     commits = _commits(spark, root)
     if not commits:
         return {
-            name: spark.createDataFrame([], layer.schema)
-            for name, layer in (("bronze", BRONZE), ("silver", SILVER), ("gold", GOLD))
+            name: spark.createDataFrame([], schema)
+            for name, schema in (("bronze", BRONZE_VERSION), ("silver", SILVER.schema), ("gold", GOLD.schema))
         }
     last = commits[-1]["version"]
     bronze_dirs = [f"{c['version']}/bronze" for c in commits]
     return {
-        "bronze": spark.read.schema(BRONZE.schema).parquet(*bronze_dirs),
+        "bronze": spark.read.schema(BRONZE_VERSION).parquet(*bronze_dirs),
         "silver": spark.read.schema(SILVER.schema).parquet(f"{last}/silver"),
         "gold": spark.read.schema(GOLD.schema).parquet(f"{last}/gold"),
     }
@@ -72,11 +76,10 @@ def commit_run(spark: SparkSession, landing: DataFrame, catalog: DataFrame, root
 
     judged = layer_plans.stage(spark, layer_plans.file_rejections(landing), f"{version}/_files")
     accepted = judged.where(F.col("reason").isNull()).select(
-        "series_name", F.col("path").alias("source_file"), F.posexplode("p.items").alias("item_no", "item")
+        "series_name", F.col("path").alias("source_file"), "modified_at", F.explode("p.items").alias("item")
     )
-    batch = conform(
-        accepted.select("series_name", "item.data", "item.valor", "source_file", F.lit(run_time).alias("ingested_at")),
-        BRONZE,
+    batch = accepted.select(
+        "series_name", "item.data", "item.valor", "source_file", F.lit(run_time).alias("ingested_at"), "modified_at"
     )
     new_bronze = insert_new(before["bronze"], batch, BRONZE.keys)
     bronze_now = layer_plans.stage(spark, new_bronze, f"{version}/bronze")
@@ -85,9 +88,9 @@ def commit_run(spark: SparkSession, landing: DataFrame, catalog: DataFrame, root
         checks.materialize_report(checks.gate_summary(all_bronze, "bronze", BRONZE.required, BRONZE.keys)), "bronze"
     )
 
-    # Accepted files never repeat a date text, so load time then file decides a key.
+    # Accepted files never repeat a date text, so the load, then the file written last decides a key.
     typed = with_typed_columns(all_bronze).where(F.col("reference_date").isNotNull() & F.col("value_pct").isNotNull())
-    winners = latest_per_key(typed, list(SILVER.keys), ["ingested_at", "source_file"], ["value_pct"])
+    winners = latest_per_key(typed, list(SILVER.keys), ["ingested_at", "modified_at", "source_file"], ["value_pct"])
     silver = layer_plans.stage(spark, conform(winners.withColumn("updated_at", F.lit(run_time)), SILVER), f"{version}/silver")
     layer_plans.gate(silver, SILVER, "silver")
 

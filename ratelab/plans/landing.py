@@ -37,12 +37,13 @@ def inspected(landing: DataFrame) -> DataFrame:
 
 def payload_audit(landing: DataFrame) -> DataFrame:
     """Verdict of every landing object: the first payload rule it fails, or valid."""
-    return inspected(landing).select("path", "p.verdict", "p.item_index")
+    return landing.select("path", P.judge("content").alias("p")).select("path", "p.*")
 
 
 def landing_audit(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     """Whether every file each run expected is present, has bytes and holds a non-empty list."""
-    verdicts = inspected(landing).select(F.col("path").alias("expected_path"), "length", F.col("p.verdict").alias("_v"))
+    judged = landing.select(F.col("path").alias("expected_path"), "length", P.judge("content").alias("p"))
+    verdicts = judged.select("expected_path", "length", F.col("p.verdict").alias("_v"))
     joined = manifest.select("run_id", "expected_path").join(verdicts, "expected_path", "left")
     verdict = (
         F.when(F.col("length").isNull(), "missing")

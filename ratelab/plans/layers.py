@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ratelab.errors import DataQualityError
 from ratelab.functions.payload import EMPTY_LIST, MISSING_FIELD, VALID
+from ratelab.functions.typing import with_typed_columns
 from ratelab.operators import checks
 from ratelab.operators.merges import append_new_rows, upsert_into
 from ratelab.plans import landing as landing_plans
@@ -81,8 +82,9 @@ def check_stored_keys(spark: SparkSession, path: str, layer: Layer, touched: Dat
     ``touched`` holds values of leading key columns the run wrote; rows outside
     them were checked by the run that wrote them.
     """
-    stored = read_layer(spark, path, layer)
+    stored = read_layer(spark, path, layer, with_partitions=True)
     if touched is not None:
+        stored = stored.where(layer.touched_by(touched))
         stored = stored.join(touched, touched.columns, "left_semi")
     report = checks.materialize_report(checks.unique_key_report(stored, layer.keys))
     checks.enforce(report, f"{layer.name} table", F.col("repeated_keys") > 0, None, "repeated_keys")
@@ -114,7 +116,10 @@ def file_rejections(landing: DataFrame) -> DataFrame:
     item lacks data or valor or holds null there, or when one date text repeats.
     """
     files = landing.where(landing_plans.is_data_path()).select(
-        "path", landing_plans.series_from_path().alias("series_name"), landing_plans.P.inspect("content").alias("p")
+        "path",
+        "modified_at",
+        landing_plans.series_from_path().alias("series_name"),
+        landing_plans.P.inspect("content").alias("p"),
     )
     items = F.col("p.items")
     null_field = F.exists(items, lambda i: i["data"].isNull() | i["valor"].isNull())
@@ -128,7 +133,7 @@ def file_rejections(landing: DataFrame) -> DataFrame:
         .when(null_field, F.lit("null_field"))
         .when(repeated_date, F.lit("repeated_date"))
     )
-    return files.select("path", "series_name", "p", reason.alias("reason"))
+    return files.select("path", "modified_at", "series_name", "p", reason.alias("reason"))
 
 
 def bronze_load_quarantine(
@@ -179,9 +184,14 @@ def silver_load(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, run_t
 
 
 def latest_file_batch(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, run_time: dt.datetime) -> DataFrame:
-    """Quarantine untypable rows with their reason and stage the latest read per series date."""
-    good, quarantine = obs_plans.split_typed(bronze)
-    quarantine.write.mode("append").parquet(paths.silver_quarantine)
+    """Quarantine untypable rows with their reason and stage the latest read per series date.
+
+    A row with neither date nor value is filed under its date.
+    """
+    typed = stage(spark, with_typed_columns(bronze), paths.staging("silver_typed"))
+    good, quarantine = obs_plans.split_rows(typed)
+    reason = F.when(F.col("reason") == "bad_date_and_value", "bad_date").otherwise(F.col("reason"))
+    quarantine.withColumn("reason", reason).write.mode("append").parquet(paths.silver_quarantine)
     winners = obs_plans.latest_typed_values(good)
     batch = conform(winners.withColumn("updated_at", F.lit(run_time)), SILVER)
     return stage(spark, batch, paths.staging("silver_batch"))
@@ -276,8 +286,10 @@ def _add(names: list[str], name: str) -> list[str]:
     return names if name in names else names + [name]
 
 
-def enforce_layer_report(report: DataFrame) -> DataFrame:
-    """Print the report, then fail naming the first table with a repeated key."""
+def enforce_layer_report(report: DataFrame, stopped: DataQualityError | None = None) -> DataFrame:
+    """Print the gate that stopped the run, if any, and the report; fail at the first table with a repeated key."""
+    if stopped is not None:
+        print(f"run stopped: {stopped}")
     rows = report.collect()
     for row in rows:
         print(f"{row['table_name']}: rows={row['row_count']} duplicate_keys={row['duplicate_key_count']}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratelab.functions.time import utc_date
 from ratelab.functions.typing import parse_date_text, parse_value_text, with_typed_columns
-from ratelab.operators.latest import earliest_per_key, latest_per_key
+from ratelab.operators.latest import latest_per_key
 
 RAW_COLUMNS = ["series_name", "data", "valor", "source_file", "ingested_at", "item_no"]
 
@@ -63,7 +63,11 @@ def split_typed(raw: DataFrame):
     ingested_at, item_no``; quarantined rows keep the raw columns and ``reason``:
     ``bad_date``, ``bad_value`` or ``bad_date_and_value``.
     """
-    typed = with_typed_columns(raw)
+    return split_rows(with_typed_columns(raw))
+
+
+def split_rows(typed: DataFrame):
+    """``split_typed`` of rows that have their typed columns already."""
     bad_date = F.col("reference_date").isNull()
     bad_value = F.col("value_pct").isNull()
     good = typed.where(~bad_date & ~bad_value).select(
@@ -87,8 +91,8 @@ def conflicting_observations(raw: DataFrame) -> DataFrame:
     return (
         good.groupBy("series_name", "reference_date")
         .agg(
-            F.countDistinct("value_pct").alias("distinct_values"),
-            F.countDistinct("source_file").alias("files"),
+            F.size(F.collect_set("value_pct")).cast("long").alias("distinct_values"),
+            F.size(F.collect_set("source_file")).cast("long").alias("files"),
             F.min("value_pct").alias("min_value"),
             F.max("value_pct").alias("max_value"),
         )
@@ -183,21 +187,21 @@ def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 def ignored_corrections(raw: DataFrame) -> DataFrame:
     """File items read at two or more instants whose value texts differ between reads."""
-    first = earliest_per_key(raw, ["source_file", "item_no"], ["ingested_at"], ["data", "valor"])
-    last = latest_per_key(raw, ["source_file", "item_no"], ["ingested_at"], ["valor"])
-    stats = raw.groupBy("source_file", "item_no").agg(
-        F.countDistinct("ingested_at").alias("reads"),
-        F.min("valor").alias("_min"),
-        F.max("valor").alias("_max"),
-        F.count_if(F.col("valor").isNull()).alias("_nulls"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    differs = (F.col("_min") != F.col("_max")) | ((F.col("_nulls") > 0) & (F.col("_nulls") < F.col("_rows")))
-    changed = stats.where((F.col("reads") >= 2) & differs)
+    # A file is read a few times at most, so its items' read times fit a set.
+    first = F.min(F.struct("ingested_at", "data", "valor"))
+    last = F.max(F.struct("ingested_at", "valor"))
+    differs = (F.min("valor") != F.max("valor")) | (F.count("valor").between(1, F.count(F.lit(1)) - 1))
     return (
-        changed.join(first.select("source_file", "item_no", "data", F.col("valor").alias("first_valor")), ["source_file", "item_no"])
-        .join(last.select("source_file", "item_no", F.col("valor").alias("last_valor")), ["source_file", "item_no"])
-        .select("source_file", "item_no", "data", "first_valor", "last_valor", "reads")
+        raw.groupBy("source_file", "item_no")
+        .agg(
+            first["data"].alias("data"),
+            first["valor"].alias("first_valor"),
+            last["valor"].alias("last_valor"),
+            F.size(F.collect_set("ingested_at")).cast("long").alias("reads"),
+            differs.alias("differs"),
+        )
+        .where((F.col("reads") >= 2) & F.col("differs"))
+        .drop("differs")
     )
 
 
@@ -215,3 +219,19 @@ def landing_retention_audit(raw: DataFrame, landing: DataFrame) -> DataFrame:
     )
     present = landing.select(F.col("path").alias("source_file"))
     return per_file.join(present, "source_file", "left_anti")
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two typed tables by series and date: added, removed, changed or unchanged in value."""
+    key = ["series_name", "reference_date"]
+    before = old.select(*key, F.col("value_pct").alias("old_value"), F.col("source_file").alias("old_file"))
+    after = new.select(*key, F.col("value_pct").alias("new_value"), F.col("source_file").alias("new_file"))
+    status = (
+        F.when(F.col("old_value").isNull(), "added")
+        .when(F.col("new_value").isNull(), "removed")
+        .when(F.col("old_value") != F.col("new_value"), "changed")
+        .otherwise("unchanged")
+    )
+    return before.join(after, key, "full").select(
+        *key, status.alias("status"), "old_value", "new_value", "old_file", "new_file"
+    )

@@ -83,7 +83,37 @@ def month_join(typed: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_real_rate(joined: DataFrame) -> DataFrame:
     """Add the 10-place real rate ``r`` and its 8-place ``real_pct``."""
     return joined.withColumn("r", R.fisher_real_rate("nominal_pct", "inflation_pct")).withColumn(
-        "real_pct", F.col("r").cast(PERCENT_TYPE)
+        "real_pct", F.col("r").try_cast(PERCENT_TYPE)
+    )
+
+
+def rate_lineage(typed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each monthly real rate with the files of the nominal and inflation rows behind it."""
+    series = catalog.select("series_id", "series_name")
+    pairs = deflated_series(catalog).join(series, "series_name")
+    nominal = typed.groupBy("series_name", month_start().alias(MONTH)).agg(
+        F.avg("value_pct").cast(PERCENT_TYPE).alias("nominal_pct"),
+        F.array_sort(F.collect_set("source_file")).alias("nominal_files"),
+    )
+    inflation = typed.select(
+        F.col("series_name").alias("deflator_name"),
+        month_start().alias(MONTH),
+        F.col("value_pct").alias("inflation_pct"),
+        F.col("reference_date").alias("inflation_date"),
+        F.col("source_file").alias("inflation_file"),
+    )
+    joined = nominal.join(pairs, "series_name").join(inflation, ["deflator_name", MONTH])
+    return with_real_rate(joined).select(
+        "series_id",
+        "series_name",
+        MONTH,
+        "nominal_pct",
+        "inflation_pct",
+        "real_pct",
+        "nominal_files",
+        F.col("deflator_name").alias("inflation_series"),
+        "inflation_date",
+        "inflation_file",
     )
 
 

@@ -68,8 +68,8 @@ def refresh_gold_after_silver_change(
         spark, recompute_series(new_silver, catalog, affected, run_time), paths.staging("gold_rows")
     )
     # A bucket holds other series too: they keep their rows and stamps.
-    buckets = GOLD.with_partition_columns(rows).select(*GOLD.partition_columns).distinct()
-    stored = read_layer(spark, paths.gold, GOLD, with_partitions=True).join(buckets, GOLD.partition_columns, "left_semi")
+    # They are those of the affected series, some of which may have no rows any more.
+    stored = read_layer(spark, paths.gold, GOLD, with_partitions=True).where(GOLD.touched_by(affected))
     kept = stored.join(affected, "series_name", "left_anti").select(*GOLD.columns)
     replace_partitions(spark, paths.gold, GOLD, kept.unionByName(rows), paths.staging("gold_rebuilt"))
     return affected

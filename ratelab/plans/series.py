@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab.functions.typing import PERCENT_TYPE
-from ratelab.operators.latest import earliest_per_key, latest_per_key
+from ratelab.operators.latest import latest_per_key
 from ratelab.plans.rates import MONTH, month_start
 
 # 1970-01-05 was a Monday; weekday arithmetic counts whole weeks from it.
@@ -90,19 +90,16 @@ def latest_value_per_series(typed: DataFrame) -> DataFrame:
 
 def monthly_rate_stats(typed: DataFrame) -> DataFrame:
     """Per series and month: days, min, max, mean, first and last value."""
-    keyed = typed.withColumn(MONTH, month_start()).withColumn("_neg_update", -F.unix_micros("updated_at"))
-    stats = keyed.groupBy("series_name", MONTH).agg(
+    # Of two rows on the first or last date, the one updated last counts.
+    earliest = F.min(F.struct("reference_date", -F.unix_micros("updated_at"), "value_pct"))
+    latest = F.max(F.struct("reference_date", "updated_at", "value_pct"))
+    return typed.groupBy("series_name", month_start().alias(MONTH)).agg(
         F.count(F.lit(1)).alias("days"),
         F.min("value_pct").alias("min_pct"),
         F.max("value_pct").alias("max_pct"),
         F.avg("value_pct").cast(PERCENT_TYPE).alias("mean_pct"),
-    )
-    first = earliest_per_key(keyed, ["series_name", MONTH], ["reference_date", "_neg_update"], ["value_pct"])
-    last = latest_per_key(keyed, ["series_name", MONTH], ["reference_date", "updated_at"], ["value_pct"])
-    return (
-        stats.join(first.select("series_name", MONTH, F.col("value_pct").alias("first_pct")), ["series_name", MONTH])
-        .join(last.select("series_name", MONTH, F.col("value_pct").alias("last_pct")), ["series_name", MONTH])
-        .select("series_name", MONTH, "days", "min_pct", "max_pct", "mean_pct", "first_pct", "last_pct")
+        earliest["value_pct"].alias("first_pct"),
+        latest["value_pct"].alias("last_pct"),
     )
 
 

@@ -26,15 +26,20 @@ from ratelab.plans import rates as rate_plans
 from ratelab.plans import series as series_plans
 from ratelab.session import new_run_dir
 from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer
-from ratelab.sources.tables import Tables
+from ratelab.sources.tables import Tables, read_table
 
-def rate_series_pair(catalog: DataFrame, series_name: str | None = None) -> tuple[str, str]:
-    """``(rate series, its deflator)`` from the catalog; by default the deflated rate
-    series listed first (smallest series_id). A lookup in a table of one row per series."""
+
+def rate_series_pair(catalog: DataFrame, typed: DataFrame, series_name: str | None = None) -> tuple[str, str]:
+    """``(rate series, its deflator)`` from the catalog. By default the rate series listed
+    first (smallest series_id) of those that share a month with their deflator, or the first
+    of all if none does. A lookup in tables of one row per series."""
     pairs = rate_plans.deflated_series(catalog).join(catalog.select("series_name", "series_id"), "series_name")
     if series_name is not None:
-        pairs = pairs.where(F.col("series_name") == series_name)
-    row = pairs.orderBy("series_id").select("series_name", "deflator_name").first()
+        pairs = pairs.where(F.col("series_name") == series_name).withColumn("paired", F.lit(True))
+    else:
+        paired = rate_plans.month_join(typed, catalog).select("series_name", F.lit(True).alias("paired")).distinct()
+        pairs = pairs.join(paired, "series_name", "left")
+    row = pairs.orderBy(F.col("paired").isNull(), "series_id").select("series_name", "deflator_name").first()
     if row is None:
         raise ValueError(f"no deflated rate series {series_name or ''} in the catalog")
     return row[0], row[1]
@@ -43,12 +48,25 @@ def rate_series_pair(catalog: DataFrame, series_name: str | None = None) -> tupl
 # ---------------------------------------------------------------- monthly real rates
 
 
-def real_rate_monthly(spark: SparkSession, data_dir: str, series_name: str | None = None) -> DataFrame:
+def real_rate_monthly(
+    spark: SparkSession, data_dir: str, series_name: str | None = None, silver: str = "typed_observations"
+) -> DataFrame:
     """Monthly mean nominal rate, inflation, real rate and 12-month real rate of one series."""
+    typed, catalog = read_table(spark, data_dir, silver), read_table(spark, data_dir, "series_catalog")
+    name, deflator = rate_series_pair(catalog, typed, series_name)
+    return rate_plans.real_rate_monthly(typed, catalog, name, deflator)
+
+
+def gold_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly real rate of the table under review, traced to the files it came from."""
     t = Tables(spark, data_dir)
-    catalog = t.series_catalog
-    name, deflator = rate_series_pair(catalog, series_name)
-    return rate_plans.real_rate_monthly(t.typed_observations, catalog, name, deflator)
+    return rate_plans.rate_lineage(t.proposed_observations, t.series_catalog)
+
+
+def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing the table under review would add, remove and change."""
+    t = Tables(spark, data_dir)
+    return obs_plans.snapshot_diff(t.typed_observations, t.proposed_observations)
 
 
 def real_rate_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +422,13 @@ def gold_load(spark: SparkSession, data_dir: str, expected_months: int | None =
     return read_layer(spark, paths.gold, GOLD)
 
 
-def layered_rerun(spark: SparkSession, data_dir: str, landing_prefix: str | None = None, paths=None) -> DataFrame:
+def layered_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    landing_prefix: str | None = None,
+    paths=None,
+    expected_months: int | None = None,
+) -> DataFrame:
     """Bronze, silver and gold over a landing directory, then the duplicate-key report.
 
     Stops at the first failing gate; the report covers the layers stored and
@@ -415,8 +439,10 @@ def layered_rerun(spark: SparkSession, data_dir: str, landing_prefix: str | None
     if landing_prefix:
         landing = landing.where(F.col("path").startswith(landing_prefix))
     paths = paths or layer_paths(spark, "layered_rerun")
-    report, _ = layer_plans.run_layers(spark, landing, t.series_catalog, paths, run_timestamp())
-    return layer_plans.enforce_layer_report(report)
+    report, stopped = layer_plans.run_layers(
+        spark, landing, t.series_catalog, paths, run_timestamp(), expected_months=expected_months
+    )
+    return layer_plans.enforce_layer_report(report, stopped)
 
 
 # ---------------------------------------------------------------- sketches

@@ -2,7 +2,7 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``.
 When a session has none (a laptop, a test), one is set under the SQL warehouse
-folder, which is shared storage on a cluster. No machine-local temporary folder
+folder. On a cluster that folder must be shared storage: a local one is refused. No machine-local temporary folder
 is used.
 """
 
@@ -25,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     if found:
         return found.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    local = spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster")
+    if not local and (base.startswith("file:") or "://" not in base):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     chosen = f"{base}/_ratelab_checkpoints"
     spark.sparkContext.setCheckpointDir(chosen)
     return chosen

@@ -1,8 +1,9 @@
 """Real landing directories: list every object under a root with its bytes.
 
 ``binaryFile`` lists files recursively and reads each whole (JSON arrays of one
-series are not splittable anyway), zero-byte files included, so a missing file,
-an empty one and an unreadable one can be told apart. The listing has the same
+series are not splittable anyway). It leaves out zero-byte files and names that begin
+with ``_`` or ``.``, so expected paths that it didn't return are looked up in the
+folder's own file system before they are called missing. The listing has the same
 columns as the landing table (``path, modified_at, length, content``), with
 paths made relative to the root so they compare with the manifest.
 """
@@ -16,7 +17,7 @@ from ratelab.functions import payload as P
 
 
 def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as a landing row; ``path`` is ``/`` plus its path below the root."""
+    """The readable files under ``root`` as landing rows; ``path`` is ``/`` plus its path below the root."""
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -36,17 +37,40 @@ def _quote(text: str) -> str:
     return "".join(out)
 
 
-def scan_landing_directory(listing: DataFrame, manifest: DataFrame) -> DataFrame:
-    """For every expected file: ``missing``, ``zero_byte``, ``unreadable`` (not a non-empty
-    JSON list of observation objects, with the payload verdict as detail) or ``ok``."""
-    judged = listing.select(
-        F.col("path").alias("expected_path"), "length", P.inspect("content").alias("p")
+def unread_lengths(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
+    """``path, length`` of those of the few ``paths`` below ``root`` that exist after all."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for row in paths.toLocalIterator():
+        place = hadoop.Path(root.rstrip("/") + row.path)
+        if files.exists(place):
+            found.append((row.path, files.getFileStatus(place).getLen()))
+    return spark.createDataFrame(found, "path string, length long")
+
+
+def scan_landing_directory(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """For every file expected under ``root``: ``missing``, ``zero_byte``, ``unreadable`` (not a
+    non-empty JSON list of observation objects, with the payload verdict as detail) or ``ok``.
+    A hidden file that has bytes is unreadable, with the detail ``hidden``."""
+    listing = read_landing_directory(spark, root)
+    absent = manifest.select(F.col("expected_path").alias("path")).distinct().join(
+        listing.select("path"), "path", "left_anti"
+    )
+    unread = unread_lengths(spark, root, absent).select(
+        F.col("path").alias("expected_path"), "length", F.lit("hidden").alias("verdict")
+    )
+    judged = (
+        listing.select(F.col("path").alias("expected_path"), "length", P.judge("content").alias("p"))
+        .select("expected_path", "length", "p.verdict")
+        .unionByName(unread)
     )
     joined = manifest.select("run_id", "series_name", "expected_path").join(judged, "expected_path", "left")
     verdict = (
         F.when(F.col("length").isNull(), "missing")
         .when(F.col("length") == 0, "zero_byte")
-        .when(F.col("p.verdict") != P.VALID, "unreadable")
+        .when(F.col("verdict") != P.VALID, "unreadable")
         .otherwise("ok")
     )
     return joined.select(
@@ -54,6 +78,6 @@ def scan_landing_directory(listing: DataFrame, manifest: DataFrame) -> DataFrame
         "series_name",
         "expected_path",
         verdict.alias("status"),
-        F.when(verdict == "unreadable", F.col("p.verdict")).alias("detail"),
+        F.when(verdict == "unreadable", F.col("verdict")).alias("detail"),
         "length",
     )

@@ -2,7 +2,7 @@
 
 A ``Layer`` fixes a table's columns, business key, required columns and storage
 partitioning. Every layer is partitioned by a fixed number of hash buckets of the
-series name: the folder count stays bounded however many series there are, a
+series name (bronze: of the source file, which spreads a dominant series): the folder count stays bounded however many series there are, a
 row never moves partition (the bucket derives from the key), and an upsert
 rewrites only the buckets its batch touches.
 """
@@ -41,6 +41,18 @@ class Layer:
     def partition_columns(self) -> list[str]:
         return list(self.partitions)
 
+    def touched_by(self, rows: DataFrame) -> Column:
+        """Condition on the stored table that prunes it to the partitions of ``rows``.
+
+        ``rows`` has the columns that partitions derive from. The literal values are as
+        few as the partitions.
+        """
+        condition = F.lit(True)
+        for name, expression in self.partitions.items():
+            found = rows.select(expression().alias(name)).distinct().collect()
+            condition = condition & F.col(name).isin([r[0] for r in found])
+        return condition
+
     def stored_schema(self) -> T.StructType:
         extra = [T.StructField(c, T.IntegerType()) for c in self.partitions if c not in self.columns]
         return T.StructType(list(self.schema.fields) + extra)
@@ -64,6 +76,10 @@ def _series_bucket():
     return F.pmod(F.xxhash64(F.col("series_name")), F.lit(SERIES_BUCKETS)).cast("int")
 
 
+def _file_bucket():
+    return F.pmod(F.xxhash64(F.col("source_file")), F.lit(SERIES_BUCKETS)).cast("int")
+
+
 BRONZE = Layer(
     "bronze",
     T.StructType(
@@ -77,7 +93,7 @@ BRONZE = Layer(
     ),
     keys=("series_name", "data", "source_file"),
     required=("series_name", "data", "valor", "source_file"),
-    partitions={"bucket": _series_bucket},
+    partitions={"bucket": _file_bucket},
     spread=("series_name", "source_file"),
 )
 
