@@ -23,28 +23,26 @@ def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    base = root.rstrip("/")
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + _quote(base.split(":", 1)[-1]), "")
+    below = len(_folder(spark, root)[1].toString())
+    relative = F.substring(F.col("path"), below + 1, 1 << 30)
     return listed.select(
         relative.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content"
     )
 
 
-def _quote(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
+def _folder(spark: SparkSession, root: str):
+    """The file system of ``root`` and its full path there, as listings write it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
 
 
 def unread_lengths(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
     """``path, length`` of those of the few ``paths`` below ``root`` that exist after all."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(root)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, folder = _folder(spark, root)
     found = []
     for row in paths.toLocalIterator():
-        place = hadoop.Path(root.rstrip("/") + row.path)
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.toString() + row.path)
         if files.exists(place):
             found.append((row.path, files.getFileStatus(place).getLen()))
     return spark.createDataFrame(found, "path string, length long")
