@@ -136,7 +136,8 @@ def _leaks_of(items: Benchmark, text: str) -> Column:
             found = map(items.leaks, batch)
             yield pd.Series([[{"item_id": i, "coverage": c} for i, c in leaks] for leaks in found], dtype=object)
 
-    return leaked(F.col(text))
+    # A deterministic function would run once more for the filter that goes with an explode.
+    return leaked.asNondeterministic()(F.col(text))
 
 
 def leaked_items(benchmark: DataFrame, text: str = "text") -> Column:
