@@ -18,11 +18,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[R
     with a null in any of them are left out. The ids are chosen by their hash from the
     narrow labels first, so only the chosen texts leave the scan. The bound makes the
     broadcast and the collected rows as small at any size of the tables.
+
+    A label's ids are thinned by another part of their hash, to a few times the number
+    wanted, before they are ranked, so that a common label doesn't fill one task.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labels.select("doc_id", "label").where(
+        F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~is_held_out()
+    )
+    share = F.lit(4.0 * per_label + 50) / F.col("count")
+    counts = known.groupBy("label").count()  # as small as the models, which have a column for each label
     chosen = (
-        labels.select("doc_id", "label")
-        .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~is_held_out())
+        known.join(F.broadcast(counts), "label")
+        .where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_label)
         .select("doc_id", "label")
