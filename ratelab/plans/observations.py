@@ -10,6 +10,7 @@ shuffle, so a series holding a third of all rows does not load one task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -235,3 +236,31 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return before.join(after, key, "full").select(
         *key, status.alias("status"), "old_value", "new_value", "old_file", "new_file"
     )
+
+
+def delivery_reconciliation(manifest: DataFrame, landing: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every path of the manifest, the landing zone and the raw rows, with what became of its rows.
+
+    A row read is untypable, superseded by a later row of its series and date, or live.
+    """
+    typed = with_typed_columns(raw)
+    untypable = F.col("reference_date").isNull() | F.col("value_pct").isNull()
+    live = latest_typed_values(split_rows(typed)[0])
+    zero, no, yes = F.lit(0).cast("long"), F.lit(False), F.lit(True)
+    parts = [
+        manifest.select(F.col("expected_path").alias("path"), yes, no, zero, zero, zero),
+        landing.select("path", no, yes, zero, zero, zero),
+        typed.groupBy("source_file").agg(no, no, F.count(F.lit(1)), F.count_if(untypable), zero),
+        live.groupBy("source_file").agg(no, no, zero, zero, F.count(F.lit(1))),
+    ]
+    names = ["path", "expected", "present", "rows_read", "rows_untypable", "rows_live"]
+    return (
+        reduce(DataFrame.union, [part.toDF(*names) for part in parts])
+        .groupBy("path")
+        .agg(*(F.max(c).alias(c) for c in names[1:3]), *(F.sum(c).alias(c) for c in names[3:]))
+        .select(
+            *names[:5],
+            (F.col("rows_read") - F.col("rows_untypable") - F.col("rows_live")).alias("rows_superseded"),
+            "rows_live",
+        )
+    )

@@ -151,6 +151,33 @@ def real_rate_by_series(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def revised_rates(old: DataFrame, new: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Months whose real rate or 12-month real rate differs between two typed tables.
+
+    A month that one side lacks is null there. A series with two rows for a month on one
+    side, from a deflator with two rows, fails the job.
+    """
+    key = ["series_name", MONTH]
+
+    def published(typed: DataFrame, side: str) -> DataFrame:
+        def only(column: str):
+            twice = F.raise_error(F.concat(F.lit("two rates in one month for "), F.col("series_name")))
+            return F.when(F.count(F.lit(1)) == 1, F.first(column)).otherwise(twice).alias(f"{side}_{column}")
+
+        rates = real_rate_by_series(typed, catalog).groupBy(*key)
+        return rates.agg(only("real_pct"), only("real_12m_pct"), F.lit(True).alias(f"in_{side}"))
+
+    same = F.lit(True)
+    for column in ("in_{}", "{}_real_pct", "{}_real_12m_pct"):
+        same = same & F.col(column.format("old")).eqNullSafe(F.col(column.format("new")))
+    return (
+        published(old, "old")
+        .join(published(new, "new"), key, "full")
+        .where(~same)
+        .select(*key, "old_real_pct", "new_real_pct", "old_real_12m_pct", "new_real_12m_pct")
+    )
+
+
 def real_rate_monthly(typed: DataFrame, catalog: DataFrame, series_name: str, deflator_name: str) -> DataFrame:
     """The monthly real-rate metrics of one rate series.
 

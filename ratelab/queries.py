@@ -75,6 +75,25 @@ def real_rate_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_plans.real_rate_by_series(t.typed_observations, t.series_catalog)
 
 
+def backfill_rate_impact(
+    spark: SparkSession, data_dir: str, backfill: str = "/mnt/landing/rates/backfill/"
+) -> DataFrame:
+    """Monthly and 12-month real rates that the files of a backfill directory revise."""
+    t = Tables(spark, data_dir)
+    rows = t.landed_observations
+    before, after = (
+        obs_plans.latest_typed_values(obs_plans.typed_good_rows(part))
+        for part in (rows.where(~F.col("source_file").startswith(backfill)), rows)
+    )
+    return rate_plans.revised_rates(before, after, t.series_catalog)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivery, from the manifest to the values in force."""
+    t = Tables(spark, data_dir)
+    return obs_plans.delivery_reconciliation(t.landing_manifest, t.landing_files, t.landed_observations)
+
+
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted monthly mean of every series."""
     return rate_plans.monthly_mean(Tables(spark, data_dir).typed_observations)

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from ratelab.functions.payload import inspect, inspect_payload
 from ratelab.operators import approx
 from ratelab.plans import landing, observations, rates, series
@@ -106,3 +108,31 @@ def test_sketches_stay_within_their_error(spark):
     dates = {r.s: r["distinct"] for r in approx.distinct_estimate(table, "s", "d").collect()}
     assert abs(dates["common"] - table.where("s = 'common'").select("d").distinct().count()) < 200
     assert [tuple(r) for r in approx.heavy_groups(table, "s", 0.02).collect()] == [("common", 19_800)]
+
+
+def test_every_delivered_row_is_accounted_for(spark):
+    manifest = spark.createDataFrame([("/a",), ("/c",)], "expected_path string")
+    listed = spark.createDataFrame([("/b",), ("/d",)], "path string")
+    copies = raw(spark).unionByName(raw(spark).where("source_file = '/a' AND item_no = 1"))
+    found = observations.delivery_reconciliation(manifest, listed, copies)
+    assert rows_of(found, "path", "expected", "present", "rows_read", "rows_untypable", "rows_superseded", "rows_live") == [
+        ("/a", True, False, 6, 0, 4, 2),
+        ("/b", False, True, 1, 1, 0, 0),
+        ("/c", True, False, 0, 0, 0, 0),
+        ("/d", False, True, 0, 0, 0, 0),
+    ]
+
+
+def test_a_correction_revises_its_month_and_later_windows(spark):
+    months = [D(2021, m, 1) for m in (1, 2, 3)]
+    old = [(s, m, v, "/f", T1) for m in months for s, v in (("A", "0.02"), ("I", "0.21"))]
+    new = [(s, m, "0.05" if (s, m) == ("A", months[1]) else v, f, u) for s, m, v, f, u in old]
+    found = rates.revised_rates(typed(spark, old), typed(spark, new), catalog(spark)).orderBy("reference_month").collect()
+    assert [r.reference_month for r in found] == months[1:]
+    assert found[0].old_real_pct != found[0].new_real_pct and found[1].old_real_pct == found[1].new_real_pct
+    assert rates.revised_rates(typed(spark, old), typed(spark, old), catalog(spark)).count() == 0
+    gone = rates.revised_rates(typed(spark, old), typed(spark, old[2:]), catalog(spark)).orderBy("reference_month").first()
+    assert gone.reference_month == months[0] and gone.new_real_pct is None
+    with pytest.raises(Exception, match="two rates in one month"):
+        twice = [*old, ("I", D(2021, 1, 9), "0.3", "/f", T1)]
+        rates.revised_rates(typed(spark, twice), typed(spark, old), catalog(spark)).collect()
