@@ -21,6 +21,7 @@ from ratelab.operators import checks as check_ops
 from ratelab.plans import commit as commit_plans
 from ratelab.plans import landing as landing_plans
 from ratelab.plans import layers as layer_plans
+from ratelab.plans import named as named_plans
 from ratelab.plans import observations as obs_plans
 from ratelab.plans import rates as rate_plans
 from ratelab.plans import series as series_plans
@@ -464,6 +465,16 @@ def layered_rerun(
     return layer_plans.enforce_layer_report(report, stopped)
 
 
+def landing_to_gold(
+    spark: SparkSession, data_dir: str, expected_months: int | None = None, database: str | None = None
+) -> DataFrame:
+    """Published real rates of every series from the landing zone, loaded twice into named tables."""
+    t = Tables(spark, data_dir)
+    paths = layer_paths(spark, "landing_to_gold")
+    database = database or "rates_" + paths.root.split("/")[-2].rpartition("-")[2]
+    return named_plans.landing_to_gold(spark, t.landing_files, t.series_catalog, paths, database, expected_months)
+
+
 # ---------------------------------------------------------------- sketches
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelab.errors import DataQualityError
 from ratelab.operators import merges
-from ratelab.plans import commit, layers
+from ratelab.plans import commit, layers, named
 from ratelab.queries import layer_paths, real_rate_monthly
 from ratelab.sources.landing import scan_landing_directory
 from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer
@@ -112,3 +112,14 @@ def test_gates_count_what_fails(spark):
         layers.gate(rows, BRONZE, "made-up rows")
     assert error.value.failures == {"no_nulls": 1, "unique_key": 1}
     layers.gate(rows.where(F.col("valor") == "2"), BRONZE, "made-up rows")
+
+
+def test_a_dirty_landing_zone_reaches_named_tables(spark, catalog):
+    paths = layer_paths(spark, "named")
+    twice = json.dumps([{"data": "01/01/2020", "valor": v} for v in ("9", "0.02", None)] + [{"data": "x", "valor": "1"}]).encode()
+    files = [*CLEAN, ("/bad/R.json", b"[{"), ("/late/R.json", twice), ("/note.txt", b"no data")]
+    gold = named.landing_to_gold(spark, landing(spark, files), catalog, paths, "made_up_rates", 13)
+    assert gold.count() == 13 and str(gold.orderBy("reference_month").first().real_pct) == "-0.18960184"
+    assert spark.sql("SELECT count(*) FROM made_up_rates.bronze").first()[0] == 39 + 2
+    rejected = spark.read.parquet(f"{paths.run_dir}/second/quarantine")
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_date", "invalid_json", "null_field"]
