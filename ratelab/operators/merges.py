@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelab.sources.layers import Layer, create_if_absent, read_layer
+from ratelab.sources.layers import Layer, as_stored, create_if_absent, read_layer
 
 
 def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +35,7 @@ def append_new_rows(spark: SparkSession, path: str, layer: Layer, batch: DataFra
     those values, so a new file is compared with its own earlier rows only.
     """
     create_if_absent(spark, path, layer)
+    layer = as_stored(spark, path, layer)
     target = read_layer(spark, path, layer, with_partitions=True).where(layer.touched_by(batch)).select(*layer.columns)
     if narrow_by:
         bounds = batch.select(*narrow_by).distinct()
@@ -52,6 +53,7 @@ def append_new_rows(spark: SparkSession, path: str, layer: Layer, batch: DataFra
 def upsert_into(spark: SparkSession, path: str, layer: Layer, batch: DataFrame, staging_path: str) -> None:
     """Upsert ``batch`` by the layer's key, rewriting only the partitions it touches."""
     create_if_absent(spark, path, layer)
+    layer = as_stored(spark, path, layer)
     parts = layer.partition_columns
     source = layer.with_partition_columns(batch)
     target = read_layer(spark, path, layer, with_partitions=True).where(layer.touched_by(batch))
@@ -67,11 +69,24 @@ def upsert_into(spark: SparkSession, path: str, layer: Layer, batch: DataFrame,
     )
 
 
-def replace_partitions(spark: SparkSession, path: str, layer: Layer, rows: DataFrame, staging_path: str) -> None:
-    """Replace whole partitions with ``rows`` (partitions absent from ``rows`` stay)."""
+def replace_groups(
+    spark: SparkSession, path: str, layer: Layer, groups: DataFrame, rows: DataFrame | None, staging_path: str
+) -> None:
+    """Replace all stored rows of some series (bronze: files) with ``rows``, which may lack some of them.
+
+    ``groups`` names them in the column that the layer's partitions derive from. Only their
+    partitions are rewritten, where other series keep their rows; a partition left without
+    any is overwritten with an empty file.
+    """
     create_if_absent(spark, path, layer)
+    layer = as_stored(spark, path, layer)
     parts = layer.partition_columns
-    layer.for_write(rows).write.mode("overwrite").partitionBy(*parts).parquet(staging_path)
+    stored = read_layer(spark, path, layer, with_partitions=True).where(layer.touched_by(groups))
+    rebuilt = stored.join(groups, layer.bucket_by, "left_anti").select(*layer.columns)
+    rebuilt = rebuilt if rows is None else rebuilt.unionByName(rows)
+    layer.for_write(rebuilt).write.mode("overwrite").partitionBy(*parts).parquet(staging_path)
     staged = spark.read.schema(layer.stored_schema()).parquet(staging_path)
+    emptied = stored.select(*parts).distinct().exceptAll(staged.select(*parts).distinct()).collect()
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-
+    for row in emptied:
+        spark.createDataFrame([], layer.schema).write.mode("overwrite").parquet(f"{path}/bucket={row.bucket}")

@@ -1,11 +1,10 @@
 """One run's bronze, silver and gold committed together.
 
-A run writes everything under its own version folder: the bronze rows it adds,
-and the silver and gold it rebuilds. Nothing is visible until the run appends
-one row to the commit log; readers resolve the layers through the log, so they
-see the last committed run whole or not at all. Bronze stays insert-only: its
-table is the union of the committed versions' bronze folders, so no run copies
-earlier rows. A failed gate leaves an uncommitted folder nobody reads.
+A run writes the bronze rows it adds into a partition of its own, and silver and gold
+into its own version folder. Nothing is visible until the run appends one row to the
+commit log; readers resolve the layers through the log, so they see the last committed
+run whole or not at all. Bronze stays insert-only: its table holds the partitions of all
+committed runs, so no run copies earlier rows. What a failed gate leaves, nobody reads.
 """
 
 from __future__ import annotations
@@ -38,36 +37,33 @@ COMMIT_LOG = T.StructType(
 BRONZE_VERSION = T.StructType([*BRONZE.schema.fields, T.StructField("modified_at", T.TimestampType())])
 
 
-def _commits(spark: SparkSession, root: str) -> list:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(COMMIT_LOG).parquet(f"{root}/_commits").orderBy("committed_at").collect()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return []
+        return spark.createDataFrame([], schema)
 
 
 def committed_layers(spark: SparkSession, root: str) -> dict:
-    """The bronze, silver and gold tables of the last committed run (empty before any)."""
-    commits = _commits(spark, root)
-    if not commits:
-        return {
-            name: spark.createDataFrame([], schema)
-            for name, schema in (("bronze", BRONZE_VERSION), ("silver", SILVER.schema), ("gold", GOLD.schema))
-        }
-    last = commits[-1]["version"]
-    bronze_dirs = [f"{c['version']}/bronze" for c in commits]
-    return {
-        "bronze": spark.read.schema(BRONZE_VERSION).parquet(*bronze_dirs),
-        "silver": spark.read.schema(SILVER.schema).parquet(f"{last}/silver"),
-        "gold": spark.read.schema(GOLD.schema).parquet(f"{last}/gold"),
+    """The bronze, silver and gold tables of the last committed run (empty before any), and its ``run_id``."""
+    commits = _read_or_empty(spark, f"{root}/_commits", COMMIT_LOG)
+    last = commits.orderBy(F.desc("committed_at"), F.desc("run_id")).first()
+    added = _read_or_empty(spark, f"{root}/bronze", T.StructType([*BRONZE_VERSION.fields, COMMIT_LOG["run_id"]]))
+    tables = {
+        name: _read_or_empty(spark, f"{last.version}/{name}", layer.schema) if last else spark.createDataFrame([], layer.schema)
+        for name, layer in (("silver", SILVER), ("gold", GOLD))
     }
+    bronze = added.join(commits.select("run_id"), "run_id", "left_semi").select(*BRONZE_VERSION.fieldNames())
+    return {"bronze": bronze, **tables, "run_id": last and last.run_id}
 
 
 def commit_run(spark: SparkSession, landing: DataFrame, catalog: DataFrame, root: str) -> str:
     """Load landing files through all layers into a new version, gate each, then commit it.
 
-    Bronze takes good files as the quarantining load does, silver keeps the
-    latest read of each series date over all committed bronze plus this run's,
-    gold is rebuilt from silver. Returns the run id.
+    Bronze takes good files as the quarantining load does. Silver keeps the latest read of
+    each series date; series without new rows are copied from the last version. Gold is
+    rebuilt from silver, so that it follows the catalog. Returns the run id. A run that adds
+    no row commits nothing and returns the id of the last run that did.
     """
     run_time = dt.datetime.now(dt.timezone.utc)
     run_id = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -81,23 +77,24 @@ def commit_run(spark: SparkSession, landing: DataFrame, catalog: DataFrame, root
     batch = accepted.select(
         "series_name", "item.data", "item.valor", "source_file", F.lit(run_time).alias("ingested_at"), "modified_at"
     )
-    new_bronze = insert_new(before["bronze"], batch, BRONZE.keys)
-    bronze_now = layer_plans.stage(spark, new_bronze, f"{version}/bronze")
-    all_bronze = before["bronze"].unionByName(bronze_now)
-    checks.enforce_gate_summary(
-        checks.materialize_report(checks.gate_summary(all_bronze, "bronze", BRONZE.required, BRONZE.keys)), "bronze"
-    )
+    # Earlier runs' keys are no part of the new rows, so gating these alone keeps bronze sound.
+    added = layer_plans.stage(spark, insert_new(before["bronze"], batch, BRONZE.keys), f"{root}/bronze/run_id={run_id}")
+    if before["run_id"] and added.isEmpty():
+        return before["run_id"]
+    layer_plans.gate(added, BRONZE, "bronze")
 
     # Accepted files never repeat a date text, so the load, then the file written last decides a key.
-    typed = with_typed_columns(all_bronze).where(F.col("reference_date").isNotNull() & F.col("value_pct").isNotNull())
+    touched = added.select("series_name").distinct()
+    rows = before["bronze"].unionByName(added).join(touched, "series_name", "left_semi")
+    typed = with_typed_columns(rows).where(F.col("reference_date").isNotNull() & F.col("value_pct").isNotNull())
     winners = latest_per_key(typed, list(SILVER.keys), ["ingested_at", "modified_at", "source_file"], ["value_pct"])
-    silver = layer_plans.stage(spark, conform(winners.withColumn("updated_at", F.lit(run_time)), SILVER), f"{version}/silver")
+    rebuilt = conform(winners.withColumn("updated_at", F.lit(run_time)), SILVER)
+    standing = before["silver"].join(touched, "series_name", "left_anti")
+    silver = layer_plans.stage(spark, standing.unionByName(rebuilt), f"{version}/silver")
     layer_plans.gate(silver, SILVER, "silver")
 
     gold = layer_plans.stage(spark, layer_plans.gold_batch(silver, catalog, run_time), f"{version}/gold")
-    checks.enforce_gate_summary(
-        checks.materialize_report(checks.gate_summary(gold, "gold", GOLD.required, GOLD.keys)), "gold"
-    )
+    layer_plans.gate(gold, GOLD, "gold")
 
     spark.createDataFrame([(run_id, version, run_time)], COMMIT_LOG).write.mode("append").parquet(f"{root}/_commits")
     return run_id

@@ -27,7 +27,17 @@ from ratelab.operators.merges import append_new_rows, upsert_into
 from ratelab.plans import landing as landing_plans
 from ratelab.plans import observations as obs_plans
 from ratelab.plans import rates as rate_plans
-from ratelab.sources.layers import BRONZE, GOLD, QUARANTINE_FILES, SILVER, Layer, conform, create_if_absent, read_layer
+from ratelab.sources.layers import (
+    BRONZE,
+    GOLD,
+    QUARANTINE_FILES,
+    SILVER,
+    Layer,
+    as_stored,
+    conform,
+    create_if_absent,
+    read_layer,
+)
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +94,7 @@ def check_stored_keys(spark: SparkSession, path: str, layer: Layer, touched: Dat
     """
     stored = read_layer(spark, path, layer, with_partitions=True)
     if touched is not None:
-        stored = stored.where(layer.touched_by(touched))
+        stored = stored.where(as_stored(spark, path, layer).touched_by(touched))
         stored = stored.join(touched, touched.columns, "left_semi")
     report = checks.materialize_report(checks.unique_key_report(stored, layer.keys))
     checks.enforce(report, f"{layer.name} table", F.col("repeated_keys") > 0, None, "repeated_keys")
@@ -164,7 +174,7 @@ def bronze_load_quarantine(
     return rejected
 
 
-_QUARANTINE_LAYER = Layer("bronze_quarantine", QUARANTINE_FILES, keys=("path",), required=("path",), partitions={})
+_QUARANTINE_LAYER = Layer("bronze_quarantine", QUARANTINE_FILES, keys=("path",), required=("path",))
 
 
 # ---------------------------------------------------------------- silver

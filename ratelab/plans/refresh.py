@@ -3,8 +3,8 @@
 A rate series is affected when its own rows or its deflator's rows were
 inserted or changed value. Each affected series is recomputed whole from the new
 silver (its trailing windows reach back 11 rows) and its gold partition is
-replaced; other series keep their rows and stamps. Silver never deletes rows, so
-a recomputed series keeps every month it had.
+replaced; other series keep their rows and stamps. Months that a series no longer
+produces go, even if none is left.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.operators.merges import replace_partitions, upsert_into
+from ratelab.operators.merges import replace_groups, upsert_into
 from ratelab.plans import layers as layer_plans
 from ratelab.plans import rates as rate_plans
 from ratelab.sources.layers import GOLD, SILVER, conform, read_layer
@@ -67,9 +67,5 @@ def refresh_gold_after_silver_change(
     rows = layer_plans.stage(
         spark, recompute_series(new_silver, catalog, affected, run_time), paths.staging("gold_rows")
     )
-    # A bucket holds other series too: they keep their rows and stamps.
-    # They are those of the affected series, some of which may have no rows any more.
-    stored = read_layer(spark, paths.gold, GOLD, with_partitions=True).where(GOLD.touched_by(affected))
-    kept = stored.join(affected, "series_name", "left_anti").select(*GOLD.columns)
-    replace_partitions(spark, paths.gold, GOLD, kept.unionByName(rows), paths.staging("gold_rebuilt"))
+    replace_groups(spark, paths.gold, GOLD, affected, rows, paths.staging("gold_rebuilt"))
     return affected

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelab.errors import DataQualityError
 from ratelab.functions.time import run_timestamp
 from ratelab.functions.typing import with_typed_columns
 from ratelab.operators import approx as approx_ops
@@ -26,7 +27,7 @@ from ratelab.plans import observations as obs_plans
 from ratelab.plans import rates as rate_plans
 from ratelab.plans import series as series_plans
 from ratelab.session import new_run_dir
-from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer
+from ratelab.sources.layers import BRONZE, GOLD, SILVER, as_stored, conform, create_if_absent, read_layer
 from ratelab.sources.tables import Tables, read_table
 
 
@@ -344,9 +345,18 @@ def check_unique_key(spark: SparkSession, data_dir: str, table: str = "landed_ob
 
 
 def check_row_count(spark: SparkSession, data_dir: str, expected: int = 60) -> DataFrame:
-    """Gate: every rate series has exactly ``expected`` monthly rows; gaps are not examined."""
-    counts = real_rate_by_series(spark, data_dir).groupBy("series_name").agg(F.count(F.lit(1)).alias("row_count"))
-    report = check_ops.materialize_report(counts.withColumn("passed", F.col("row_count") == expected))
+    """Gate: every rate series that names a deflator has exactly ``expected`` monthly rows.
+
+    Gaps are not examined. A series without any row fails too, as does a catalog without
+    such series, unless ``expected`` is 0.
+    """
+    catalog = read_table(spark, data_dir, "series_catalog")
+    names = catalog.where("kind = 'rate' AND deflator_id IS NOT NULL").select("series_name").distinct()
+    counts = check_ops.rows_per_name_report(names, real_rate_by_series(spark, data_dir))
+    counts = counts.withColumnRenamed("rows", "row_count").withColumn("passed", F.col("row_count") == expected)
+    report = check_ops.materialize_report(counts)
+    if expected and report.isEmpty():
+        raise DataQualityError("monthly rows per rate series", {"series": 0})
     return check_ops.enforce(report, "monthly rows per rate series", ~F.col("passed"), "series_name", "row_count")
 
 
@@ -397,9 +407,9 @@ def layer_paths(spark: SparkSession, label: str) -> layer_plans.LayerPaths:
 
 def seed_layer(spark: SparkSession, rows: DataFrame, path: str, layer) -> None:
     """Store ``rows`` as the starting state of a layer table."""
-    layer.for_write(conform(rows, layer)).write.mode("errorifexists").partitionBy(
-        *layer.partition_columns
-    ).parquet(path)
+    create_if_absent(spark, path, layer)
+    layer = as_stored(spark, path, layer)
+    layer.for_write(conform(rows, layer)).write.mode("append").partitionBy(*layer.partition_columns).parquet(path)
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Layer tables (bronze, silver, gold) stored as partitioned Parquet folders.
 
 A ``Layer`` fixes a table's columns, business key, required columns and storage
-partitioning. Every layer is partitioned by a fixed number of hash buckets of the
-series name (bronze: of the source file, which spreads a dominant series): the folder count stays bounded however many series there are, a
-row never moves partition (the bucket derives from the key), and an upsert
-rewrites only the buckets its batch touches.
+partitioning. Every layer is partitioned by hash buckets of the series name (bronze: of
+the source file, which spreads a dominant series): the folder count stays bounded however
+many series there are, a row never moves partition (the bucket derives from the key), and
+an upsert rewrites only the buckets its batch touches.
+
+A new table gets as many buckets as the session's ``spark.ratelab.buckets`` says (16 if
+unset). The number is stored with the table, and every later run goes by it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ from ratelab.functions.typing import PERCENT_TYPE
 
 _PCT = T.DecimalType(18, 8)
 
+BUCKETS_SETTING = "spark.ratelab.buckets"
+LAYOUT = T.StructType([T.StructField("buckets", T.IntegerType())])
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -27,7 +33,8 @@ class Layer:
     schema: T.StructType
     keys: tuple[str, ...]
     required: tuple[str, ...]
-    partitions: dict = field(default_factory=dict)  # partition column -> expression over table columns
+    bucket_by: str | None = None  # key column whose hash picks a row's partition
+    buckets: int = 16
     # Columns that spread rows over write tasks: each value set is bounded in
     # size (a series of silver or gold, one file of bronze), so a hot series
     # never lands in one task, and each partition gets few files.
@@ -39,22 +46,21 @@ class Layer:
 
     @property
     def partition_columns(self) -> list[str]:
-        return list(self.partitions)
+        return ["bucket"] if self.bucket_by else []
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """Condition on the stored table that prunes it to the partitions of ``rows``.
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
 
-        ``rows`` has the columns that partitions derive from. The literal values are as
-        few as the partitions.
-        """
-        condition = F.lit(True)
-        for name, expression in self.partitions.items():
-            found = rows.select(expression().alias(name)).distinct().collect()
-            condition = condition & F.col(name).isin([r[0] for r in found])
-        return condition
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` belong to; ``rows`` has the column they derive from."""
+        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}
+
+    def touched_by(self, rows: DataFrame) -> Column:
+        """Condition on the stored table that prunes it to the partitions of ``rows``."""
+        return F.col("bucket").isin(sorted(self.buckets_of(rows))) if self.bucket_by else F.lit(True)
 
     def stored_schema(self) -> T.StructType:
-        extra = [T.StructField(c, T.IntegerType()) for c in self.partitions if c not in self.columns]
+        extra = [T.StructField(c, T.IntegerType()) for c in self.partition_columns]
         return T.StructType(list(self.schema.fields) + extra)
 
     def for_write(self, df: DataFrame) -> DataFrame:
@@ -64,22 +70,10 @@ class Layer:
 
     def with_partition_columns(self, df: DataFrame) -> DataFrame:
         """Table rows in table column order plus derived partition columns."""
-        derived = [expr().alias(c) for c, expr in self.partitions.items() if c not in self.columns]
+        derived = [self._bucket().alias("bucket")] if self.bucket_by else []
         return df.select(*[F.col(c) for c in self.columns], *derived)
 
 
-# Hash buckets of the series name that partition every layer table.
-SERIES_BUCKETS = 16
-
-
-def _series_bucket():
-    return F.pmod(F.xxhash64(F.col("series_name")), F.lit(SERIES_BUCKETS)).cast("int")
-
-
-def _file_bucket():
-    return F.pmod(F.xxhash64(F.col("source_file")), F.lit(SERIES_BUCKETS)).cast("int")
-
-
 BRONZE = Layer(
     "bronze",
     T.StructType(
@@ -93,7 +87,7 @@ BRONZE = Layer(
     ),
     keys=("series_name", "data", "source_file"),
     required=("series_name", "data", "valor", "source_file"),
-    partitions={"bucket": _file_bucket},
+    bucket_by="source_file",
     spread=("series_name", "source_file"),
 )
 
@@ -110,7 +104,7 @@ SILVER = Layer(
     ),
     keys=("series_name", "reference_date"),
     required=("series_name", "reference_date", "value_pct"),
-    partitions={"bucket": _series_bucket},
+    bucket_by="series_name",
     spread=("series_name",),
 )
 
@@ -129,7 +123,7 @@ GOLD = Layer(
     ),
     keys=("series_name", "reference_month"),
     required=("series_name", "reference_month", "nominal_pct", "inflation_pct", "real_pct"),
-    partitions={"bucket": _series_bucket},
+    bucket_by="series_name",
     spread=("series_name",),
 )
 
@@ -143,8 +137,19 @@ def conform(df: DataFrame, layer: Layer) -> DataFrame:
 
 def create_if_absent(spark: SparkSession, path: str, layer: Layer) -> None:
     """Create an empty typed table at ``path`` unless one is there; a rerun is a no-op."""
-    empty = spark.createDataFrame([], layer.stored_schema())
-    empty.write.mode("ignore").partitionBy(*layer.partition_columns).parquet(path)
+    if not layer.bucket_by:
+        spark.createDataFrame([], layer.schema).write.mode("ignore").parquet(path)
+        return
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(layer.buckets)))
+    layout = spark.createDataFrame([(buckets,)], LAYOUT)
+    layout.coalesce(1).write.mode("ignore").parquet(f"{path}/_layout")
+
+
+def as_stored(spark: SparkSession, path: str, layer: Layer) -> Layer:
+    """The layer with the number of buckets that the table at ``path`` was created with."""
+    if not layer.bucket_by:
+        return layer
+    return replace(layer, buckets=spark.read.schema(LAYOUT).parquet(f"{path}/_layout").first()[0])
 
 
 def read_layer(spark: SparkSession, path: str, layer: Layer, with_partitions: bool = False) -> DataFrame:
