@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ratelab.errors import DataQualityError
 from ratelab.operators import merges
-from ratelab.plans import commit, layers, named
-from ratelab.queries import layer_paths, real_rate_monthly
+from ratelab.plans import commit, layers, named, observations, rates, rollback
+from ratelab.queries import check_row_count, layer_paths, real_rate_monthly, seed_layer
 from ratelab.sources.landing import scan_landing_directory
-from ratelab.sources.layers import BRONZE, GOLD, SILVER, conform, read_layer
+from ratelab.sources.layers import BRONZE, BUCKETS_SETTING, GOLD, SILVER, as_stored, conform, read_layer
 
 NOW = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 MONTHS = [f"{m:02d}/2020" for m in range(1, 13)] + ["01/2021"]
@@ -123,3 +123,97 @@ def test_a_dirty_landing_zone_reaches_named_tables(spark, catalog):
     assert spark.sql("SELECT count(*) FROM made_up_rates.bronze").first()[0] == 39 + 2
     rejected = spark.read.parquet(f"{paths.run_dir}/second/quarantine")
     assert sorted(r.reason for r in rejected.collect()) == ["bad_date", "invalid_json", "null_field"]
+
+
+def reads_of(spark, files):
+    """The rows of ``files`` as a load an hour after the one before read them."""
+    rows = [
+        (path.split("/")[-1][:-5], i["data"], i["valor"], path, NOW + dt.timedelta(hours=k), n)
+        for k, (path, content) in enumerate(files)
+        for n, i in enumerate(json.loads(content))
+    ]
+    return spark.createDataFrame(rows, rollback.BRONZE_READS.schema)
+
+
+def layers_over(spark, reads, catalog):
+    """Bronze, silver and gold stored as the loads of ``reads`` leave them."""
+    paths = layer_paths(spark, "rollback")
+    seed_layer(spark, reads, paths.bronze, rollback.BRONZE_READS)
+    silver = observations.latest_typed_values(observations.typed_good_rows(reads))
+    seed_layer(spark, silver.withColumnRenamed("ingested_at", "updated_at"), paths.silver, SILVER)
+    gold = rates.real_rate_by_series(read_layer(spark, paths.silver, SILVER), catalog)
+    seed_layer(spark, gold.withColumn("updated_at", F.lit(NOW)), paths.gold, GOLD)
+    return paths
+
+
+def stored_values(spark, paths):
+    return [
+        keyed(spark, paths.bronze, rollback.BRONZE_READS, ["valor", "item_no"]),
+        keyed(spark, paths.silver, SILVER, ["value_pct", "source_file"]),
+        keyed(spark, paths.gold, GOLD, ["nominal_pct", "real_pct", "real_12m_pct"]),
+    ]
+
+
+def test_a_backfill_is_withdrawn_from_all_layers(spark, catalog):
+    # Made up: the backfill corrects one day, repeats another's value, adds a day and a series of its own.
+    fill = [("15/03/2020", "0,09"), ("15/04/2020", "0,02"), ("20/04/2020", "1"), ("x", "1")]
+    backfill = [
+        ("/backfill/R.json", json.dumps([{"data": d, "valor": v} for d, v in fill]).encode()),
+        ("/backfill/S.json", payload(["01"], "1")),
+    ]
+    more = spark.createDataFrame([(3, "S", 1, "rate", "daily", 2)], CATALOG)
+    paths = layers_over(spark, reads_of(spark, CLEAN + backfill), catalog.unionByName(more))
+    assert read_layer(spark, paths.gold, GOLD).where("series_name = 'S'").count() == 13
+
+    report = rollback.roll_back(spark, "/backfill/", catalog.unionByName(more), paths, NOW)
+    found = [tuple(map(str, r)) for r in report.where("series_name = 'R'").orderBy("reference_date").collect()]
+    assert found == [
+        ("R", "2020-03-15", "0.09000000", "0.02000000", "/initial/R.json"),
+        ("R", "2020-04-15", "0.02000000", "0.02000000", "/initial/R.json"),
+        ("R", "2020-04-20", "1.00000000", "None", "None"),
+    ]
+    assert report.count() == 3 + 13
+    assert stored_values(spark, paths) == stored_values(spark, layers_over(spark, reads_of(spark, CLEAN), catalog))
+
+    again = layers.LayerPaths(paths.root, paths.run_dir + "-again")
+    before = stored_values(spark, paths)
+    assert rollback.roll_back(spark, "/backfill/", catalog, again, NOW).count() == 0
+    assert stored_values(spark, paths) == before
+
+
+def test_a_table_keeps_the_number_of_buckets_it_was_created_with(spark):
+    path = layer_paths(spark, "buckets").bronze
+    rows = spark.createDataFrame([("R", "d", "1", f"/{k}.json", NOW) for k in range(200)], BRONZE.schema)
+    spark.conf.set(BUCKETS_SETTING, "40")
+    try:
+        merges.append_new_rows(spark, path, BRONZE, rows.limit(100))
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    merges.append_new_rows(spark, path, BRONZE, rows)
+    assert as_stored(spark, path, BRONZE).buckets == 40
+    stored = read_layer(spark, path, BRONZE, with_partitions=True)
+    assert stored.count() == 200 and stored.agg(F.max("bucket")).first()[0] > 16
+
+
+def test_commits_keep_series_without_new_files(spark, catalog):
+    root = layer_paths(spark, "commit").root
+    first = commit.commit_run(spark, landing(spark, CLEAN), catalog, root)
+    assert commit.commit_run(spark, landing(spark, CLEAN), catalog, root) == first
+    commit.commit_run(spark, landing(spark, [("/backfill/R.json", payload(["01"], "0.05"))]), catalog, root)
+    layer = commit.committed_layers(spark, root)
+    assert [layer[name].count() for name in ("bronze", "silver", "gold")] == [39 + 13, 39, 13]
+    stamps = layer["silver"].groupBy("series_name").agg(F.min("updated_at").alias("at")).orderBy("at").collect()
+    assert [r.series_name for r in stamps] == ["I", "R"] and stamps[0]["at"] < stamps[1]["at"]
+
+
+def test_row_counts_cover_series_without_rates(spark, catalog, tmp_path):
+    more = spark.createDataFrame([(3, "S", 1, "rate", "daily", 2), (4, "T", 1, "rate", "daily", None)], CATALOG)
+    catalog.unionByName(more).write.parquet(f"{tmp_path}/series_catalog.parquet")
+    silver = observations.latest_typed_values(observations.typed_good_rows(reads_of(spark, CLEAN)))
+    silver.withColumnRenamed("ingested_at", "updated_at").write.parquet(f"{tmp_path}/typed_observations.parquet")
+    with pytest.raises(DataQualityError) as error:
+        check_row_count(spark, str(tmp_path), 13)
+    assert error.value.failures == {"S": 0}
+    with pytest.raises(DataQualityError) as error:
+        check_row_count(spark, str(tmp_path), 0)
+    assert error.value.failures == {"R": 13}
