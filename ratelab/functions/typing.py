@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ratelab.functions.util import as_col
 
 # Dates arrive day first: two-digit day, two-digit month, four-digit year.
-DATE_FORMAT = "dd/MM/yyyy"
 DATE_TEXT_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # A plain decimal number with optional sign and exponent, ASCII digits only.
 NUMBER_TEXT_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -29,7 +28,9 @@ def parse_date_text(data) -> Column:
     """
     c = as_col(data)
     shaped = c.rlike(DATE_TEXT_PATTERN) & (F.substring(c, 7, 4) != F.lit("0000"))
-    return F.when(shaped, F.try_to_date(c, DATE_FORMAT))
+    # A cast of ISO text is faster than a date format.
+    iso = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2))
+    return F.when(shaped, iso.try_cast("date"))
 
 
 def clean_value_text(valor) -> Column:
@@ -45,8 +46,11 @@ def parse_value_text(valor) -> Column:
     ``NaN``, infinity, empty text, ``1.234,56`` and magnitudes of 10^10 or more
     give null (the last because they overflow DECIMAL(18,8)).
     """
-    t = clean_value_text(valor)
-    return F.when(t.rlike(NUMBER_TEXT_PATTERN), t.try_cast(PERCENT_TYPE))
+    # Most text has no space around it, which saves the trimming.
+    plain, trimmed = F.translate(as_col(valor), ",", "."), clean_value_text(valor)
+    return F.when(plain.rlike(NUMBER_TEXT_PATTERN), plain.try_cast(PERCENT_TYPE)).when(
+        trimmed.rlike(NUMBER_TEXT_PATTERN), trimmed.try_cast(PERCENT_TYPE)
+    )
 
 
 def with_typed_columns(raw, date_col: str = "data", value_col: str = "valor"):
