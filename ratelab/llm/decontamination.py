@@ -2,9 +2,11 @@
 
 A document that gives away a benchmark item holds the item's words in long runs, though
 perhaps in another order. Runs of five words that both share are the seeds that pair a
-document with an item. For such a pair the longest common run that overlaps no earlier one
-is marked again and again, found by Karp-Rabin hashes of all its windows, until no common
-run of five words is left. The item is leaked if the marked tiles cover 80 % of it.
+document with an item. For such a pair the text is searched up to an item's length to
+either side of each seed, so that short sentences count too where they were moved. The
+longest common run that overlaps no earlier one is marked again and again, found by
+Karp-Rabin hashes of all its windows, until no common run of three words is left. The item
+is leaked if the marked tiles cover 80 % of it.
 
 Words are compared in lower case, without punctuation. Items of fewer than five words are
 too common to be told from ordinary text and match nothing, as do null and empty texts.
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 5
+TILE_WORDS = 3
 COVERAGE = 0.8
 BLOCK_BYTES = 8_000_000
 WORD = re.compile(r"\w+")
@@ -58,7 +61,7 @@ def _free(marked: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(before[size:] == before[: max(0, len(before) - size)])
 
 
-def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> np.ndarray:
+def tile(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) -> np.ndarray:
     """Which words of ``item`` greedy tiles of at least ``least`` words common with ``text`` cover."""
     hashes = RollingHash(item), RollingHash(text)
     marked = np.zeros(len(item), dtype=bool), np.zeros(len(text), dtype=bool)
@@ -87,30 +90,44 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> np.ndar
 
 
 class Benchmark:
-    """Items as numbered words, and where their seeds occur."""
+    """Items as numbered words, the hashes of their shortest tiles, and where their seeds occur."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.numbers: dict[str, int] = {}
-        self.items, self.ids, seeds, owners = [], [], [], []
+        self.items, self.runs, self.ids, seeds, owners = [], [], [], [], []
         for item_id, text in items:
             words = words_of(text)
             if len(words) < SEED_WORDS:
                 continue
             codes = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words])
-            windows = np.unique(RollingHash(codes).windows(SEED_WORDS))
+            hashes = RollingHash(codes)
+            windows = np.unique(hashes.windows(SEED_WORDS))
             seeds.append(windows)
             owners.append(np.full(len(windows), len(self.items)))
             self.items.append(codes)
+            self.runs.append(hashes.windows(TILE_WORDS))
             self.ids.append(item_id)
         seed, owner = np.concatenate([np.zeros(0, np.uint64), *seeds]), np.concatenate([np.zeros(0, int), *owners])
         order = np.argsort(seed, kind="stable")
         self.seeds, self.owners = seed[order], owner[order]
 
+    def _near(self, k: int, seeds: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Places of the words around ``seeds`` that lie in a shortest tile common with item ``k``."""
+        reach = len(self.items[k])
+        apart = np.flatnonzero(np.diff(seeds) > 2 * reach + SEED_WORDS) + 1
+        around = [
+            np.arange(max(0, part[0] - reach), min(len(runs), part[-1] + SEED_WORDS + reach - TILE_WORDS + 1))
+            for part in np.split(seeds, apart)
+        ]
+        places = np.concatenate(around)
+        return np.unique(places[np.isin(runs[places], self.runs[k])][:, None] + np.arange(TILE_WORDS))
+
     def leaks(self, text: str | None) -> list[tuple[int, float]]:
         """``(item_id, coverage)`` of the items that a text gives away."""
         words = words_of(text)
         codes = np.fromiter(map(self.numbers.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        windows = RollingHash(codes).windows(SEED_WORDS)
+        hashes = RollingHash(codes)
+        windows, runs = hashes.windows(SEED_WORDS), hashes.windows(TILE_WORDS)
         from_, to = np.searchsorted(self.seeds, windows), np.searchsorted(self.seeds, windows, side="right")
         places = np.flatnonzero(to > from_)
         if not len(places):
@@ -120,10 +137,10 @@ class Benchmark:
         owner, at = self.owners[np.repeat(from_[places], sizes) + within], np.repeat(places, sizes)
         found = []
         for k in np.unique(owner):
-            # Tiles lie where the seeds are; one foreign word stands for all that is between.
-            seeded = np.unique(at[owner == k][:, None] + np.arange(SEED_WORDS))
-            gaps = np.flatnonzero(np.diff(seeded) > 1) + 1
-            coverage = tile(self.items[k], np.insert(codes[seeded], gaps, -1)).mean()
+            # One foreign word stands for all that is between the places where tiles can lie.
+            near = self._near(k, at[owner == k], runs)
+            gaps = np.flatnonzero(np.diff(near) > 1) + 1
+            coverage = tile(self.items[k], np.insert(codes[near], gaps, -1)).mean()
             if coverage >= COVERAGE:
                 found.append((self.ids[k], float(coverage)))
         return found

@@ -1,5 +1,6 @@
 """Sharding, near-duplicates, decontamination and the pipeline on small and odd tables."""
 
+import itertools
 import random
 
 import numpy as np
@@ -107,6 +108,13 @@ def test_leaks(text, leaked):
     assert [i for i, _ in items.leaks(text)] == ([1, 2] if leaked else [])
 
 
+def test_items_of_short_sentences_leak_in_any_order():
+    sentences = [WORDS[:7], WORDS[7:11], WORDS[11:14], WORDS[14:]]
+    items = decontamination.Benchmark([(1, ITEM)])
+    for order in itertools.permutations(sentences):
+        assert items.leaks(" so ".join(map(" ".join, order))) == [(1, 1.0)]
+
+
 def test_tiles_never_overlap():
     chance = np.random.default_rng(3)
     for _ in range(60):
