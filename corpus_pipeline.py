@@ -17,8 +17,13 @@ from ratelab.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without a letter go."""
+    """Keep documents whose language can be told; those without a letter go.
+
+    If no document says its language, none can be told and all with a letter stay.
+    """
     model = language_id.train_on(docs)
+    if not model.languages:
+        return docs.where(language_id.with_letter())
     return docs.where(language_id.language(model).lang_pred != language_id.UNDETERMINED)
 
 

@@ -55,6 +55,10 @@ def train(texts: list[str], languages: list[str]) -> LanguageModel:
     )
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text and LETTER.search(text))
+
+
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its posterior probability."""
     if not model.languages:
@@ -63,7 +67,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     sums += model.log_priors
     best = sums.argmax(axis=1)
     scores = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-    known = np.fromiter((bool(t and LETTER.search(t)) for t in texts), dtype=bool, count=len(texts))
+    known = np.fromiter(map(has_letter, texts), dtype=bool, count=len(texts))
     return [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known, strict=True)], scores * known
 
 
@@ -80,6 +84,16 @@ def language(model: LanguageModel, text: str = "text") -> Column:
     return predicted(F.col(text))
 
 
+def with_letter(text: str = "text") -> Column:
+    """Boolean column: whether a text has a letter, so that it can have a language."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(has_letter).astype(bool)
+
+    return found(F.col(text))
+
+
 def train_on(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from at most ``per_language`` documents of each value of ``lang``."""
     rows = samples.labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language)

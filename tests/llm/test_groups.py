@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratelab.llm import bktree, components, decontamination, sharding, simhash
@@ -149,6 +150,14 @@ def test_pipeline_stages_take_effect(spark, sf_dir):
     assert last.where("size(ids) > 0").count() == counts[3]
 
 
+def test_documents_without_languages_stay(spark, sf_dir):
+    docs = read_table(spark, sf_dir, "documents").limit(20).withColumn("lang", F.lit(None).cast("string"))
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 34"), (None, "words")], DOCS)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(odd, allowMissingColumns=True), sf_dir)
+    assert kept.columns == docs.columns and kept.where("doc_id >= 0").count() == 20
+    assert [r.text for r in kept.where("doc_id IS NULL OR doc_id < 0").collect()] == ["words"]
+
+
 def test_pipeline_of_an_empty_table(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
