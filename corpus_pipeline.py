@@ -34,18 +34,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates, that with the least id if any has one.
 
-    Documents without an id all stay, as none of them can be named; of rows that repeat an
-    id one stays.
+    Rows are told apart by a number of their own, as ids may be null or repeated.
     """
-    found = stored(simhash.near_duplicates(docs).where("doc_id IS NOT NULL"), "near-duplicates")
-    kept = docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if not repeated.isEmpty():
-        single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(single)
-    return kept.select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = stored(numbered, "numbered-documents")
+    rank = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    found = simhash.near_duplicates(rows.select(rank.alias("doc_id"), "document.text"))
+    others = found.where("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(others, "row", "left_anti").select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -150,6 +150,13 @@ def test_pipeline_stages_take_effect(spark, sf_dir):
     assert last.where("size(ids) > 0").count() == counts[3]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, sf_dir):
+    texts = [ITEM, "other words that are not in any text here", "a third text that is like none of them"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2])]
+    kept = corpus_pipeline.one_of_near_duplicates(spark, spark.createDataFrame(rows, DOCS), sf_dir)
+    assert {tuple(r) for r in kept.collect()} == {(1, texts[0]), (2, texts[1]), (None, texts[2])} and kept.count() == 3
+
+
 def test_documents_without_languages_stay(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents").limit(20).withColumn("lang", F.lit(None).cast("string"))
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 34"), (None, "words")], DOCS)
