@@ -7,7 +7,9 @@ The distinct fingerprints are dealt into shards, one BK-tree each. Cut into four
 16 bits, two fingerprints within two bits of each other agree in two parts at least, so
 each goes to the six shards named by a pair of its parts, and every link lies whole in
 some shard. A shard holds distinct fingerprints with 32 bits in common; copies of a text
-never add to it. A tree returns stars, not pairs, and Spark joins the stars of all
+never add to it. Where variations of one template crowd a shard, it is divided by the same
+rule: its other 32 bits are cut into four parts, of which two fingerprints again share two.
+With 48 bits in common no shard has more than 65,536 fingerprints. A tree returns stars, not pairs, and Spark joins the stars of all
 shards into components.
 
 Null and empty texts have no shingles and the fingerprint 0. A null id joins its component
@@ -33,6 +35,8 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
 PARTS = 4
+PAIRS = list(combinations(range(PARTS), 2))
+SHARD_PRINTS = 8192
 BLOCK_BYTES = 1 << 20
 
 
@@ -72,15 +76,37 @@ def _fingerprints(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(text) for text in texts], dtype="int64")
 
 
-def _shard_keys(code: Column) -> Column:
-    """One key for each pair of 16-bit parts: the pair's number and the bits themselves."""
-    width = 64 // PARTS
-
-    def part(k: int) -> Column:
-        return F.shiftrightunsigned(code, k * width).bitwiseAND((1 << width) - 1)
-
-    keys = [F.struct(F.lit(n).alias("pair"), (F.shiftleft(part(i), width) + part(j)).alias("bits")) for n, (i, j) in enumerate(combinations(range(PARTS), 2))]
-    return F.explode(F.array(*keys))
+def _shard_keys(code: Column, size: int) -> Column:
+    """One key for each pair of the parts of ``size`` bits: the pair's number, its bits and the other bits."""
+    width = size // PARTS
+
+    def bits(i: int, j: int) -> Column:
+        low, high = (F.shiftrightunsigned(code, k * width).bitwiseAND((1 << width) - 1) for k in (j, i))
+        return F.shiftleft(high, width) + low
+
+    others = [[k for k in range(PARTS) if k not in pair] for pair in PAIRS]
+    return F.array(*(
+        F.struct(F.lit(n).alias("pair"), bits(*pair).alias("bits"), bits(*rest).alias("rest"))
+        for n, (pair, rest) in enumerate(zip(PAIRS, others))
+    ))
+
+
+def _shards(distinct: DataFrame) -> DataFrame:
+    """``pair, bits, code``: each ``code`` under the keys of all its shards, crowded ones divided."""
+    shards = distinct.select("code", F.inline(_shard_keys(F.col("code"), 64)))
+    # At most one row for every SHARD_PRINTS rows of the shards.
+    crowded = shards.groupBy("pair", "bits").count().where(F.col("count") > SHARD_PRINTS)
+    whole = F.array(F.struct(F.lit(len(PAIRS)).alias("pair"), F.lit(0).cast("long").alias("bits"), F.col("rest")))
+    parts = F.when(F.col("count").isNull(), whole).otherwise(_shard_keys(F.col("rest"), 32))
+    return (
+        shards.join(F.broadcast(crowded), ["pair", "bits"], "left")
+        .select("pair", "bits", "code", F.explode(parts).alias("part"))
+        .select(
+            (F.col("pair") * (len(PAIRS) + 1) + F.col("part.pair")).alias("pair"),
+            (F.shiftleft("bits", 16) + F.col("part.bits")).alias("bits"),
+            "code",
+        )
+    )
 
 
 def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,9 +147,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     prints = stored(docs.select("doc_id", _fingerprints("text").alias("code")), "fingerprints")
     distinct = prints.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    shards = distinct.select("code", _shard_keys(F.col("code")).alias("shard")).select("shard.*", "code")
-    crowded = shards.repartition("pair", "bits").sortWithinPartitions("pair", "bits")
-    links = least_members(crowded.mapInPandas(_stars, "a long, b long"))
+    shards = _shards(distinct).repartition("pair", "bits").sortWithinPartitions("pair", "bits")
+    links = least_members(shards.mapInPandas(_stars, "a long, b long"))
     groups = distinct.join(links, distinct["code"] == links["a"], "left").select(
         "code", "first_id", F.coalesce("b", "code").alias("component")
     )

@@ -86,6 +86,20 @@ def test_near_duplicates_equal_all_pairs(spark, sf_dir):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_crowded_shards_are_divided_and_keep_every_link(spark, monkeypatch):
+    chance = np.random.default_rng(6)
+    centre, bits = chance.integers(0, 1 << 63), 1 << chance.integers(0, 63, (400, 3))
+    low = 1 << chance.integers(0, 32, (1500, 5))
+    codes = np.unique(centre ^ np.concatenate([np.bitwise_xor.reduce(bits, axis=1), np.bitwise_xor.reduce(low, axis=1)]))
+    monkeypatch.setattr(simhash, "SHARD_PRINTS", 100)
+    shards = simhash._shards(spark.createDataFrame([(int(c),) for c in codes], "code long")).toPandas()
+    members = [set(m) for _, m in shards.groupby(["pair", "bits"])["code"]]
+    assert max(map(len, members)) < 500 < len(codes)
+    together = {(a, b) for m in members for a in m for b in m if a < b and (a ^ b).bit_count() <= 2}
+    near = np.argwhere(np.triu(np.bitwise_count(codes[:, None] ^ codes) <= 2, 1))
+    assert together == {(int(codes[a]), int(codes[b])) for a, b in near} and len(near) > 100
+
+
 ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
 WORDS = ITEM.split()
 
