@@ -1,12 +1,11 @@
-"""Token counts by a counting transducer compiled from a tokenizer.
+"""Token counts from the ``tokenizers`` library's own counts of word parts, kept for reuse.
 
-For tokenizers that drop white space, the machine is back in its start state at every
-space. Reading a word is then a path from that state to itself, kept as transitions each
-labelled with the number of tokens it emits: one for each run of letters, digit or run
-of signs, as the tokenizer's own pattern divides them. Labels are compiled from the
-tokenizer's merges when a transition is first taken. A word with letters beyond Latin-1,
-control characters or the text of a special token is a single transition, labelled by
-the whole tokenizer.
+For tokenizers that drop white space, words are counted one by one. They are divided into
+runs of letters, digits and runs of signs, as the tokenizer's own pattern does it. The
+library's model counts the tokens of a part when it is first met; after that the number
+comes from a table of one state, the start of a part. No automaton is compiled from the
+vocabulary and merges. A word with letters beyond Latin-1, control characters or the text
+of a special token is a single part, counted by the whole tokenizer.
 
 A text is read in chunks of fixed size, which may cut words. A chunk's effect is a small
 map: the end of the word that was open, the tokens emitted inside, the word it leaves
@@ -84,7 +83,7 @@ class CountingTransducer:
         self.emitted: dict[str, int] = {}
 
     def _emitted_by(self, parts: list[str], whole: bool = False) -> int:
-        """Tokens of all transitions, compiling the labels of new ones."""
+        """Tokens of all parts; the library counts the new ones."""
         counts = list(map(self.emitted.get, parts))
         if None in counts:
             new = {}
