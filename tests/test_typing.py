@@ -30,6 +30,15 @@ def test_values(spark):
                    Decimal("0.045513"), None, Decimal("1500")]
 
 
+def test_values_with_any_exponent(spark):
+    zeros = ["1e-999999999", "1e-99999999999", "-1e-10000000", "0e999999999", "0.00E+99999999999", "9" * 30 + "e-39"]
+    kept = {"1000e-3": "1", "0." + "0" * 40 + "5e41": "5", "5e-9": "0.00000001", "4e-9": "0", "1e9": "1000000000",
+            "1" + "0" * 60 + "e-60": "1", " 1e0000000000000001 ": "10"}
+    nulls = ["1e999999999", "1e10", "1e99999999999", "e5", "1e", "1e5.5"]
+    got = _parse(spark, parse_value_text, [*zeros, *kept, *nulls])
+    assert got == [Decimal(0)] * len(zeros) + [Decimal(v) for v in kept.values()] + [None] * len(nulls)
+
+
 def test_typing_is_codegen_only(spark):
     df = spark.createDataFrame([("01/02/2020", "0,5")], "data string, valor string")
     plan = df.select(parse_date_text("data"), parse_value_text("valor"))._jdf.queryExecution().executedPlan().toString()
