@@ -8,18 +8,20 @@ longest common run that overlaps no earlier one is marked again and again, found
 Karp-Rabin hashes of all its windows, until no common run of three words is left. The item
 is leaked if the marked tiles cover 80 % of it.
 
-Words are compared in lower case, without punctuation. Items of fewer than five words are
-too common to be told from ordinary text and match nothing, as do null and empty texts.
-An item that occurs twice is reported once for each ``item_id``.
-
-The benchmark goes to every task in blocks of bounded size; each block reads all documents.
+Words are compared in lower case, without punctuation. An item of fewer than five words is
+too common to be told from ordinary text: only a document with the same words and no others
+gives it away. An item without words, a null or empty text and an empty table match nothing.
+An item that occurs twice is reported once for each ``item_id``, a repeated document once for
+each of its rows.
+
+A benchmark of up to ``BROADCAST_BYTES`` goes to every task. A larger one stays where it is:
+a join on the seeds finds the pairs to tile.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -30,10 +32,10 @@ from pyspark.sql import functions as F
 SEED_WORDS = 5
 TILE_WORDS = 3
 COVERAGE = 0.8
-BLOCK_BYTES = 8_000_000
+BROADCAST_BYTES = 8_000_000
 WORD = re.compile(r"\w+")
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+PRIME = np.uint64((1 << 31) - 1)
+BASES = 1_000_003, 1_618_033_988
 
 
 def words_of(text: str | None) -> list[str]:
@@ -41,18 +43,36 @@ def words_of(text: str | None) -> list[str]:
 
 
 class RollingHash:
-    """Hashes of all windows of a sequence, of any length, from one running sum."""
+    """Karp-Rabin hashes of all windows of a sequence, of any length.
+
+    A window's hash is a polynomial modulo a prime, for two bases at once. The hash of two
+    windows in a row follows from theirs, so windows of each power of two are kept and any
+    length is put together from them.
+    """
 
     def __init__(self, codes: np.ndarray):
         mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
         mixed ^= mixed >> np.uint64(32)
-        powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(len(codes), BASE))), dtype=np.uint64)
-        self.shifts = np.cumprod(np.concatenate(([np.uint64(1)], np.full(len(codes), INVERSE))), dtype=np.uint64)
-        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed * powers[:-1], dtype=np.uint64)))
+        self.count = len(codes)
+        self.powers = [[mixed % PRIME] * len(BASES)]
+
+    def _joined(self, first: list, second: list, size: int) -> list:
+        """Hashes of windows that end with ``size`` words of ``second``."""
+        shifts = [np.uint64(pow(base, size, int(PRIME))) for base in BASES]
+        return [(a[: len(b)] * shift + b) % PRIME for a, b, shift in zip(first, second, shifts)]
 
     def windows(self, size: int) -> np.ndarray:
-        count = max(0, len(self.sums) - size)
-        return (self.sums[size:] - self.sums[:count]) * self.shifts[:count]
+        if size > self.count:
+            return np.zeros(0, np.uint64)
+        while 2 << len(self.powers) - 1 <= size:
+            half, last = 1 << len(self.powers) - 1, self.powers[-1]
+            self.powers.append(self._joined(last, [h[half:] for h in last], half))
+        found, length = None, 0
+        for k, part in enumerate(self.powers):
+            if size >> k & 1:
+                found = part if found is None else self._joined(found, [h[length:] for h in part], 1 << k)
+                length += 1 << k
+        return found[0] << np.uint64(31) | found[1]
 
 
 def _free(marked: np.ndarray, size: int) -> np.ndarray:
@@ -81,11 +101,14 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) -> np.ndar
         longest = low
         if longest < least:
             break
+        before = marked[0].sum()
         for a, b in zip(*common(longest)):
             if (item[a : a + longest] == text[b : b + longest]).all() and not (
                 marked[0][a : a + longest].any() or marked[1][b : b + longest].any()
             ):
                 marked[0][a : a + longest] = marked[1][b : b + longest] = True
+        if marked[0].sum() == before:  # equal hashes of different runs
+            longest -= 1
     return marked[0]
 
 
@@ -95,9 +118,12 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str | None]]):
         self.numbers: dict[str, int] = {}
         self.items, self.runs, self.ids, seeds, owners = [], [], [], [], []
+        self.short: dict[tuple[str, ...], list[int]] = {}
         for item_id, text in items:
             words = words_of(text)
             if len(words) < SEED_WORDS:
+                if words:
+                    self.short.setdefault(tuple(words), []).append(item_id)
                 continue
             codes = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words])
             hashes = RollingHash(codes)
@@ -125,6 +151,8 @@ class Benchmark:
     def leaks(self, text: str | None) -> list[tuple[int, float]]:
         """``(item_id, coverage)`` of the items that a text gives away."""
         words = words_of(text)
+        if len(words) < SEED_WORDS:
+            return [(item_id, 1.0) for item_id in self.short.get(tuple(words), [])]
         codes = np.fromiter(map(self.numbers.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         hashes = RollingHash(codes)
         windows, runs = hashes.windows(SEED_WORDS), hashes.windows(TILE_WORDS)
@@ -146,30 +174,71 @@ class Benchmark:
         return found
 
 
-def _leaks_of(items: Benchmark, text: str) -> Column:
-    @F.pandas_udf("array<struct<item_id: long, coverage: double>>")
+LEAKS = "array<struct<item_id: long, coverage: double>>"
+
+
+def _leaks_of(items: Benchmark) -> Column:
+    @F.pandas_udf(LEAKS)
     def leaked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             found = map(items.leaks, batch)
             yield pd.Series([[{"item_id": i, "coverage": c} for i, c in leaks] for leaks in found], dtype=object)
 
     # A deterministic function would run once more for the filter that goes with an explode.
-    return leaked.asNondeterministic()(F.col(text))
+    return leaked.asNondeterministic()(F.col("text"))
+
+
+def _seeds(texts: pd.Series) -> pd.Series:
+    """The distinct runs of ``SEED_WORDS`` words of each text; of a shorter text, all its words."""
+
+    def of(text: str | None) -> list[str]:
+        words = words_of(text)
+        if len(words) < SEED_WORDS:
+            return [" ".join(words)] if words else []
+        return list(dict.fromkeys(map(" ".join, zip(*(words[k:] for k in range(SEED_WORDS))))))
+
+    return texts.map(of)
+
+
+def _pair_leaks(item_ids: pd.Series, items: pd.Series, texts: pd.Series) -> pd.Series:
+    found = (Benchmark([(i, item)]).leaks(text) for i, item, text in zip(item_ids, items, texts))
+    return pd.Series([[{"item_id": i, "coverage": c} for i, c in leaks] for leaks in found], dtype=object)
+
+
+def _joined_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``text_key, leaks`` of each distinct text that shares a seed with an item and gives it away."""
+    texts = docs.where(F.col("text").isNotNull()).select(_text_key(), "text").dropDuplicates(["text_key"])
+    items = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", F.col("text").alias("item"))
+    items = items.where(F.col("item").isNotNull())
+    seeds, pair_leaks = F.pandas_udf(_seeds, "array<string>"), F.pandas_udf(_pair_leaks, LEAKS).asNondeterministic()
+    pairs = (
+        texts.select("text_key", F.explode(seeds("text")).alias("seed"))
+        .join(items.select("item_key", F.explode(seeds("item")).alias("seed")), "seed")
+        .select("text_key", "item_key")
+        .distinct()
+    )
+    tiled = pairs.join(items.distinct(), "item_key").join(texts, "text_key")
+    found = tiled.select("text_key", F.inline(pair_leaks("item_id", "item", "text")))
+    return found.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "coverage")).alias("leaks"))
+
+
+def _text_key() -> Column:
+    return F.sha2("text", 256).alias("text_key")
 
 
-def leaked_items(benchmark: DataFrame, text: str = "text") -> Column:
-    """Array column of ``(item_id, coverage)``: the benchmark items that a text column gives away."""
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_BYTES
-    dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    columns = []
-    for block in range(blocks):
-        rows = benchmark.where(dealt == block).select("item_id", "text").distinct().collect()
-        columns.append(_leaks_of(Benchmark(sorted(((r.item_id, r.text) for r in rows), key=str)), text))
-    return reduce(F.concat, columns)
+def with_leaks(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """All rows and columns of ``docs`` as ``document``, with the array ``leaks`` of the benchmark
+    items (``item_id``, ``coverage``) that its ``text`` gives away."""
+    document = docs.select(F.struct("*").alias("document"), "text")
+    if (benchmark.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) <= broadcast_bytes:
+        rows = benchmark.select("item_id", "text").distinct().collect()
+        items = Benchmark(sorted(((r.item_id, r.text) for r in rows), key=str))
+        return document.select("document", _leaks_of(items).alias("leaks"))
+    joined = document.withColumn("text_key", _text_key()).join(_joined_leaks(docs, benchmark), "text_key", "left")
+    return joined.select("document", F.coalesce("leaks", F.array().cast(LEAKS)).alias("leaks"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``doc_id, item_id, coverage`` for every document that gives away a benchmark item."""
-    found = docs.select("doc_id", leaked_items(benchmark).alias("leaks"))
-    return found.select("doc_id", F.inline("leaks"))
+    found = with_leaks(docs.select("doc_id", "text"), benchmark, broadcast_bytes)
+    return found.select("document.doc_id", F.inline("leaks"))

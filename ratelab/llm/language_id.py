@@ -10,7 +10,6 @@ every text if nothing was there to learn from.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ UNDETERMINED = "und"
 GRAM_SIZES = (1, 2, 3)
 BUCKETS = 1 << 15
 DOCUMENTS_PER_LANGUAGE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -56,7 +54,7 @@ def train(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text and LETTER.search(text))
+    return any(map(str.isalpha, text or ""))
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:

@@ -139,12 +139,52 @@ def test_tiles_never_overlap():
         assert covered.sum() >= first if first >= 4 else not covered.any()
 
 
-def test_leaks_of_a_table_in_blocks(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, ITEM), (2, "clean"), (3, None), (1, ITEM)], DOCS).selectExpr("*", "0 AS item_id")
-    items = spark.createDataFrame([(1, ITEM), (2, " ".join(reversed(WORDS)))], "item_id long, text string")
+def test_tiles_equal_a_plain_search():
+    def longest_first(item, text, least):
+        covered, used = [False] * len(item), [False] * len(text)
+        for size in range(min(len(item), len(text)), least - 1, -1):
+            for a in range(len(item) - size + 1):
+                for b in range(len(text) - size + 1):
+                    free = not any(covered[a : a + size]) and not any(used[b : b + size])
+                    if free and item[a : a + size] == text[b : b + size]:
+                        covered[a : a + size] = used[b : b + size] = [True] * size
+        return covered
+
+    chance = np.random.default_rng(5)
+    for _ in range(60):
+        text = chance.permutation(40)  # each word once, so that no tile has a choice
+        item = np.concatenate([text[k : k + 6] for k in chance.permutation(range(0, 36, 6))])
+        item[chance.integers(0, len(item), 3)] = 99
+        assert decontamination.tile(item, text).tolist() == longest_first(item.tolist(), text.tolist(), 3)
+
+
+def test_hashes_of_any_length_tell_runs_apart():
+    codes = np.random.default_rng(1).integers(0, 2, 300)
+    hashes = decontamination.RollingHash(codes)
+    for size in (1, 2, 3, 7, 8, 100, 300):
+        runs = [tuple(codes[k : k + size]) for k in range(len(codes) - size + 1)]
+        assert len(set(hashes.windows(size).tolist())) == len(set(runs)) and len(hashes.windows(size)) == len(runs)
+    assert not len(hashes.windows(301))
+
+
+def test_a_pattern_that_misleads_binary_hashes_ends():
+    # Two words in the order of the Thue-Morse sequence, and the same with the words exchanged.
+    bits = [k.bit_count() % 2 for k in range(2048)]
+    item, text = (" ".join("ab"[bit ^ other] for bit in bits) for other in (0, 1))
+    assert decontamination.Benchmark([(1, item)]).leaks(f"{text} c {item}") == [(1, 1.0)]
+    assert decontamination.tile(np.array(bits), 1 - np.array(bits)).mean() > 0.8
+
+
+def test_a_large_benchmark_is_joined_and_gives_the_same_leaks(spark):
+    moved = " ".join(WORDS[10:] + WORDS[:10])
+    rows = [(1, ITEM), (2, "clean"), (3, None), (1, ITEM), (4, moved), (5, "Too short!"), (6, "it is too short"), (7, "")]
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "0 AS item_id", "'x' AS leaks")
+    items = [(1, ITEM), (1, ITEM), (2, " ".join(reversed(WORDS))), (3, "too short"), (4, None), (5, "")]
+    items = spark.createDataFrame(items, "item_id long, text string")
     for size in (8_000_000, 60):
-        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
-        assert [tuple(r) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 1, 1.0)] * 2
+        found = decontamination.find_leaks(docs, items, size)
+        assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1.0), (1, 1, 1.0), (4, 1, 1.0), (5, 3, 1.0)]
+        assert decontamination.find_leaks(docs.limit(0), items, size).count() == 0
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -158,7 +198,8 @@ def test_pipeline_stages_take_effect(spark, sf_dir):
         assert kept.columns == docs.columns
         rows = corpus_pipeline.stored(kept, "stage")
         counts.append(rows.count())
-    assert docs.count() + 3 >= counts[0] > counts[1] > counts[2] > counts[3] > 0.6 * docs.count()
+    english = docs.where("lang = 'en'").count()
+    assert docs.count() > counts[0] > 0.95 * english and counts[0] > counts[1] > counts[2] > counts[3] > 0.6 * english
     assert rows.select("doc_id").distinct().count() == counts[3]
     last = corpus_pipeline.STAGES[-1][1](spark, rows, sf_dir)
     assert last.where("size(ids) > 0").count() == counts[3]
@@ -174,11 +215,21 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, sf_dir):
 def test_documents_without_languages_stay(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents").limit(20).withColumn("lang", F.lit(None).cast("string"))
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 34"), (None, "words")], DOCS)
-    kept = corpus_pipeline.known_language(spark, docs.unionByName(odd, allowMissingColumns=True), sf_dir)
+    kept = corpus_pipeline.wanted_language(spark, docs.unionByName(odd, allowMissingColumns=True), sf_dir)
     assert kept.columns == docs.columns and kept.where("doc_id >= 0").count() == 20
     assert [r.text for r in kept.where("doc_id IS NULL OR doc_id < 0").collect()] == ["words"]
 
 
+def test_the_predicted_language_decides(spark, sf_dir):
+    docs = read_table(spark, sf_dir, "documents")
+    same = {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.lit(1).cast("long")}
+    odd = spark.createDataFrame([(-1, "The dog and the cat went for water with them"), (-2, "Der Hund und die Katze gingen mit ihnen zum Wasser")], DOCS)
+    rows = docs.unionByName(odd.withColumns(same))
+    assert [r.doc_id for r in corpus_pipeline.wanted_language(spark, rows, sf_dir).where("doc_id < 0").collect()] == [-1]
+    both = corpus_pipeline.wanted_language(spark, rows, sf_dir, ("en", "de"))
+    assert both.where("doc_id < 0").count() == 2
+
+
 def test_pipeline_of_an_empty_table(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:

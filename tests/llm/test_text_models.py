@@ -27,6 +27,11 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows.values()) and len(rows) == len(texts)
 
 
+def test_only_letters_make_a_language():
+    assert not any(map(language_id.has_letter, ["½ ² ①", "٣ _ 7", "", None]))
+    assert all(map(language_id.has_letter, ["½ ² ① é", "語", "12a"]))
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = spark.createDataFrame([(1, "some text", None)], DOCS)
     assert language_id.identify_languages(docs).first().lang_pred == "und"
@@ -90,3 +95,11 @@ def test_samples_are_bounded_by_label(spark, per_label):
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
     rows = samples.labelled_texts(docs, labels, per_label)
     assert sorted(r.label for r in rows) == [0] * per_label + [1] * per_label
+
+
+def test_samples_are_bounded_by_bytes_and_labels(spark):
+    docs = spark.createDataFrame([(k, "x" * (1000 if k % 7 == 0 else 10), "en") for k in range(60)] * 2, DOCS)
+    labels = docs.selectExpr("doc_id", "doc_id % 3 AS label").unionByName(docs.selectExpr("doc_id", "9 AS label"))
+    rows = samples.labelled_texts(docs, labels.where("label < 2 OR doc_id = 5"), 50, sample_bytes=100, most_labels=2)
+    assert {r.label for r in rows} == {0, 1} and sum(len(r.text) for r in rows) == 100
+    assert len({r.doc_id for r in rows}) == len(rows)
