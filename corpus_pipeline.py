@@ -16,15 +16,23 @@ from ratelab.llm.stored import stored
 from ratelab.sources.tables import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without a letter go.
+LANGUAGES = ("en",)
+LEAST_CERTAINTY = 0.5
 
-    If no document says its language, none can be told and all with a letter stay.
+
+def wanted_language(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: tuple[str, ...] = LANGUAGES
+) -> DataFrame:
+    """Keep documents predicted to be in one of ``languages`` with at least ``LEAST_CERTAINTY``.
+
+    Texts without a letter go. If no document says that it is in one of ``languages``, they
+    can't be told from others, and all texts with a letter stay.
     """
     model = language_id.train_on(docs)
-    if not model.languages:
+    if not set(languages) & set(model.languages):
         return docs.where(language_id.with_letter())
-    return docs.where(language_id.language(model).lang_pred != language_id.UNDETERMINED)
+    found = language_id.language(model)
+    return docs.where(found.lang_pred.isin(*languages) & (found.score >= LEAST_CERTAINTY))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,7 +57,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that give away no benchmark item."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return docs.where(F.size(decontamination.leaked_items(benchmark)) == 0)
+    return decontamination.with_leaks(docs, benchmark).where(F.size("leaks") == 0).select("document.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +66,7 @@ def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language_id", known_language),
+    ("language_id", wanted_language),
     ("quality_rules", good_quality),
     ("simhash_near_dedup", one_of_near_duplicates),
     ("benchmark_decontamination", without_benchmark),
