@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ratelab.llm import (
     decontamination,
+    filter_audit,
     language_id,
     quality,
+    quality_neighbours,
     sentencepieces,
     sharding,
     simhash,
@@ -86,3 +88,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document."""
     return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five standard filters remove from each language's documents, in every order of applying them."""
+    judged = filter_audit.standard_failures(read_table(spark, data_dir, "documents"))
+    return filter_audit.audit(judged, read_table(spark, data_dir, "labels"), "ABCDE")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good."""
+    return quality_neighbours.score_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
