@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratelab.errors import DataQualityError
 
 
-def _any_null(columns: Sequence[str]):
+def any_null(columns: Sequence[str]):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]) if columns else F.lit(False)
 
 
@@ -52,7 +52,7 @@ def rows_per_name_report(names: DataFrame, rows: DataFrame, name_col: str = "ser
 
 def gate_summary(df: DataFrame, dataset: str, required: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """``dataset, rule, failing_count, passed`` for non_empty, no_nulls and unique_key, in one pass."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if(_any_null(required)).alias("nulls"))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null(required)).alias("nulls"))
     totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("no_nulls"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ratelab.sources.layers import Layer, as_stored, create_if_absent, read_layer
 
@@ -40,14 +41,11 @@ def append_new_rows(spark: SparkSession, path: str, layer: Layer, batch: DataFra
     if narrow_by:
         bounds = batch.select(*narrow_by).distinct()
         target = target.join(bounds, list(narrow_by), "left_semi")
-    new_rows = insert_new(target, batch, layer.keys).cache()
-    try:
-        count = new_rows.count()
-        if count:
-            layer.for_write(new_rows).write.mode("append").partitionBy(*layer.partition_columns).parquet(path)
-    finally:
-        new_rows.unpersist()
-    return count
+    # Counted as they are written, by the tasks that write them: a repeated task doesn't count twice.
+    appended = Observation()
+    new_rows = layer.for_write(insert_new(target, batch, layer.keys)).observe(appended, F.count(F.lit(1)).alias("rows"))
+    new_rows.write.mode("append").partitionBy(*layer.partition_columns).parquet(path)
+    return appended.get["rows"]
 
 
 def upsert_into(spark: SparkSession, path: str, layer: Layer, batch: DataFrame, staging_path: str) -> None:

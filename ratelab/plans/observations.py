@@ -87,17 +87,23 @@ def typed_good_rows(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_observations(raw: DataFrame) -> DataFrame:
-    """Series dates reported with two or more distinct values across reads or files."""
-    good = typed_good_rows(raw)
+    """Series dates reported with two or more distinct values across reads or files.
+
+    Few dates have them, so the dates are found by their extremes first, and values and files
+    are counted for those only.
+    """
+    good, key = typed_good_rows(raw), ["series_name", "reference_date"]
+    extremes = good.groupBy(*key).agg(F.min("value_pct").alias("min_value"), F.max("value_pct").alias("max_value"))
+    differing = extremes.where("min_value != max_value").select(*key)
     return (
-        good.groupBy("series_name", "reference_date")
+        good.join(differing, key, "left_semi")
+        .groupBy(*key)
         .agg(
             F.size(F.collect_set("value_pct")).cast("long").alias("distinct_values"),
             F.size(F.collect_set("source_file")).cast("long").alias("files"),
             F.min("value_pct").alias("min_value"),
             F.max("value_pct").alias("max_value"),
         )
-        .where(F.col("distinct_values") >= 2)
     )
 
 

@@ -56,6 +56,19 @@ def month_align(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def paired_months(typed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``series_id, series_name, deflator_name, months``: months in which a rate series and its
+    deflator both have rows, for each rate series with any."""
+    months = typed.select("series_name", month_start().alias(MONTH)).distinct()
+    pairs = deflated_series(catalog).join(catalog.select("series_name", "series_id"), "series_name")
+    return (
+        months.join(pairs, "series_name")
+        .join(months.withColumnRenamed("series_name", "deflator_name"), ["deflator_name", MONTH])
+        .groupBy("series_id", "series_name", "deflator_name")
+        .agg(F.count(F.lit(1)).alias("months"), F.max(MONTH).alias("last_month"))
+    )
+
+
 def month_join(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each rate series' monthly mean paired with its deflator's value of that month.
 
@@ -91,7 +104,8 @@ def rate_lineage(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each monthly real rate with the files of the nominal and inflation rows behind it."""
     series = catalog.select("series_id", "series_name")
     pairs = deflated_series(catalog).join(series, "series_name")
-    nominal = typed.groupBy("series_name", month_start().alias(MONTH)).agg(
+    rate_rows = typed.join(pairs.select("series_name"), "series_name", "left_semi")
+    nominal = rate_rows.groupBy("series_name", month_start().alias(MONTH)).agg(
         F.avg("value_pct").cast(PERCENT_TYPE).alias("nominal_pct"),
         F.array_sort(F.collect_set("source_file")).alias("nominal_files"),
     )

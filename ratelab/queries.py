@@ -10,6 +10,9 @@ The folder holds one Parquet dataset per table: ``series_catalog``, ``entities``
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +22,16 @@ from ratelab.functions.time import run_timestamp
 from ratelab.functions.typing import with_typed_columns
 from ratelab.operators import approx as approx_ops
 from ratelab.operators import checks as check_ops
+from ratelab.plans import backfill as backfill_plans
 from ratelab.plans import commit as commit_plans
+from ratelab.plans import inflation as inflation_plans
 from ratelab.plans import landing as landing_plans
 from ratelab.plans import layers as layer_plans
 from ratelab.plans import named as named_plans
 from ratelab.plans import observations as obs_plans
 from ratelab.plans import rates as rate_plans
 from ratelab.plans import series as series_plans
+from ratelab.plans import vintages as vintage_plans
 from ratelab.session import new_run_dir
 from ratelab.sources.layers import BRONZE, GOLD, SILVER, as_stored, conform, create_if_absent, read_layer
 from ratelab.sources.tables import Tables, read_table
@@ -35,16 +41,16 @@ def rate_series_pair(catalog: DataFrame, typed: DataFrame, series_name: str | No
     """``(rate series, its deflator)`` from the catalog. By default the rate series listed
     first (smallest series_id) of those that share a month with their deflator, or the first
     of all if none does. A lookup in tables of one row per series."""
-    pairs = rate_plans.deflated_series(catalog).join(catalog.select("series_name", "series_id"), "series_name")
-    if series_name is not None:
-        pairs = pairs.where(F.col("series_name") == series_name).withColumn("paired", F.lit(True))
-    else:
-        paired = rate_plans.month_join(typed, catalog).select("series_name", F.lit(True).alias("paired")).distinct()
-        pairs = pairs.join(paired, "series_name", "left")
-    row = pairs.orderBy(F.col("paired").isNull(), "series_id").select("series_name", "deflator_name").first()
+    row = None
+    if series_name is None:
+        row = rate_plans.paired_months(typed, catalog).orderBy("series_id").first()
+    if row is None:
+        pairs = rate_plans.deflated_series(catalog).join(catalog.select("series_name", "series_id"), "series_name")
+        wanted = F.lit(True) if series_name is None else F.col("series_name") == series_name
+        row = pairs.where(wanted).orderBy("series_id").first()
     if row is None:
         raise ValueError(f"no deflated rate series {series_name or ''} in the catalog")
-    return row[0], row[1]
+    return row.series_name, row.deflator_name
 
 
 # ---------------------------------------------------------------- monthly real rates
@@ -90,6 +96,52 @@ def backfill_rate_impact(
     return rate_plans.revised_rates(before, after, t.series_catalog)
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of dates that each series lacks, and whether the landing zone has them."""
+    t = Tables(spark, data_dir)
+    offered = landing_plans.json_ingest(t.landing_files)
+    return backfill_plans.backfill_plan(t.series_catalog, t.landed_observations, offered)
+
+
+def real_rate_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published real rate with the time for which it stood."""
+    t = Tables(spark, data_dir)
+    return vintage_plans.real_rate_vintages(t.landed_observations, t.series_catalog)
+
+
+def real_rate_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly real rates by the inflation that could be expected before it was published."""
+    t = Tables(spark, data_dir)
+    return inflation_plans.real_rate_nowcast(t.proposed_observations, t.series_catalog)
+
+
+def rate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of an interest rate with inflation in the year before and after."""
+    t = Tables(spark, data_dir)
+    return inflation_plans.rate_decisions(t.proposed_observations, t.series_catalog)
+
+
+def amount_restatement(
+    spark: SparkSession, data_dir: str, series_name: str | None = None, until: dt.date | None = None, days: int = 8000
+) -> DataFrame:
+    """Order totals, due ``days`` after the order, with interest and with inflation up to ``until``.
+
+    By default the rate series with the most real-rate months (then the smallest series_id) is
+    used, up to the first day of the last month in which it and its deflator have rows.
+    """
+    t = Tables(spark, data_dir)
+    typed = t.proposed_observations
+    pairs = rate_plans.paired_months(typed, t.series_catalog)
+    pairs = pairs if series_name is None else pairs.where(F.col("series_name") == series_name)
+    pair = pairs.orderBy(F.desc("months"), "series_id").first()
+    if pair is None:
+        raise ValueError(f"no months of a rate series {series_name or ''} and its deflator")
+    growth = inflation_plans.growth_until(typed, pair.series_name, pair.deflator_name, until or pair.last_month)
+    due = F.date_add(F.col("o_orderdate").cast("date"), days)
+    debts = t.orders.select("o_orderkey", due.alias("due_on"), F.col("o_totalprice").alias("amount"))
+    return inflation_plans.restate_amounts(debts, growth, ["o_orderkey"])
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivery, from the manifest to the values in force."""
     t = Tables(spark, data_dir)
@@ -481,8 +533,30 @@ def landing_to_gold(
     """Published real rates of every series from the landing zone, loaded twice into named tables."""
     t = Tables(spark, data_dir)
     paths = layer_paths(spark, "landing_to_gold")
-    database = database or "rates_" + paths.root.split("/")[-2].rpartition("-")[2]
-    return named_plans.landing_to_gold(spark, t.landing_files, t.series_catalog, paths, database, expected_months)
+    with named_database(spark, database) as name:
+        named_plans.landing_to_gold(spark, t.landing_files, t.series_catalog, paths, name, expected_months)
+    return read_layer(spark, paths.gold, GOLD)
+
+
+@contextmanager
+def named_database(spark: SparkSession, database: str | None) -> Iterator[str]:
+    """``database``, or if there is none a new one that is dropped afterwards."""
+    name = database or f"rates_{uuid.uuid4().hex[:12]}"
+    try:
+        yield name
+    finally:
+        if database is None:
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
+def named_layer_jobs(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Bronze, silver, gold and report jobs that find each other's tables by name, run twice.
+
+    Name a database to keep the tables for queries.
+    """
+    t = Tables(spark, data_dir)
+    with named_database(spark, database) as name:
+        return named_plans.run_jobs_twice(spark, t.landing_files, t.series_catalog, name)
 
 
 # ---------------------------------------------------------------- sketches

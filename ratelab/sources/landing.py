@@ -10,11 +10,19 @@ paths made relative to the root so they compare with the manifest.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab.functions import payload as P
 
+# Python workers may not have this package on their path: ship this module's functions with the jobs.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
     """The readable files under ``root`` as landing rows; ``path`` is ``/`` plus its path below the root."""
@@ -23,29 +31,34 @@ def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    below = len(_folder(spark, root)[1].toString())
+    below = len(qualified(spark, root))
     relative = F.substring(F.col("path"), below + 1, 1 << 30)
     return listed.select(
         relative.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content"
     )
 
 
-def _folder(spark: SparkSession, root: str):
-    """The file system of ``root`` and its full path there, as listings write it."""
+def qualified(spark: SparkSession, root: str) -> str:
+    """The full path of ``root`` in its file system, as listings write it."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files, files.makeQualified(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def unread_lengths(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
-    """``path, length`` of those of the few ``paths`` below ``root`` that exist after all."""
-    files, folder = _folder(spark, root)
-    found = []
-    for row in paths.toLocalIterator():
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.toString() + row.path)
-        if files.exists(place):
-            found.append((row.path, files.getFileStatus(place).getLen()))
-    return spark.createDataFrame(found, "path string, length long")
+    """``path, length`` of those of ``paths`` below ``root`` that exist after all, looked up in the tasks."""
+    folder = qualified(spark, root).replace("s3a://", "s3://", 1)
+    folder = folder if "://" in folder else folder.replace("file:", "file://", 1)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        system, below = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            found = system.get_file_info([below + path for path in batch["path"]])
+            sizes = [info.size if info.type == fs.FileType.File else None for info in found]
+            yield pd.DataFrame({"path": batch["path"], "length": pd.array(sizes, dtype="Int64")}).dropna()
+
+    return paths.select("path").where("path IS NOT NULL").mapInPandas(look_up, "path string, length long")
 
 
 def scan_landing_directory(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
