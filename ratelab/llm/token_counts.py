@@ -1,17 +1,16 @@
-"""Token counts from the ``tokenizers`` library's own counts of word parts, kept for reuse.
+"""Token counts equal to the ``tokenizers`` library's, from a transducer compiled from the vocabulary.
 
 For tokenizers that drop white space, words are counted one by one. They are divided into
-runs of letters, digits and runs of signs, as the tokenizer's own pattern does it. The
-library's model counts the tokens of a part when it is first met; after that the number
-comes from a table of one state, the start of a part. No automaton is compiled from the
-vocabulary and merges. A word with letters beyond Latin-1, control characters or the text
-of a special token is a single part, counted by the whole tokenizer.
+runs of letters, digits and runs of signs, as the tokenizer's own pattern does it. Each
+part runs through the transducer, and the numbers of short parts are kept. Where a word has
+letters beyond Latin-1 or control characters, the library's normalizer and pattern divide it.
 
 A text is read in chunks of fixed size, which may cut words. A chunk's effect is a small
 map: the end of the word that was open, the tokens emitted inside, the word it leaves
 open. Maps compose associatively, so those of a long text are combined pairwise.
 
-A null text counts as empty: no bytes, no tokens.
+A null text counts as empty: no bytes, no tokens. An empty table gives no rows, a repeated
+document one row each time.
 """
 
 from __future__ import annotations
@@ -26,8 +25,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelab.llm.transducer import TokenTransducer
+
 CHUNK_CHARS = 1 << 16
-TRANSITIONS_KEPT = 500_000
+PARTS_KEPT = 500_000
 LONGEST_KEPT = 100
 TOKEN_LIMIT = 2048
 # White space to every tokenizer; str.split() would also cut at the separators U+001C to U+001F.
@@ -60,7 +61,7 @@ def byte_letters() -> dict[int, str]:
     return {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x100)}
 
 
-class CountingTransducer:
+class TokenCounter:
     """Counts tokens as ``tokenizers`` does for a JSON definition, without added tokens."""
 
     def __init__(self, definition: str):
@@ -73,6 +74,8 @@ class CountingTransducer:
             raise ValueError("this tokenizer makes tokens of white space")
         parts = json.loads(definition)
         self.special = [t["content"] for t in parts["added_tokens"]]
+        self.cut_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        self.transducer = TokenTransducer(parts["model"])
         steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
         kinds = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
         self.divide = None
@@ -82,30 +85,34 @@ class CountingTransducer:
         self.letters = byte_letters()
         self.emitted: dict[str, int] = {}
 
-    def _emitted_by(self, parts: list[str], whole: bool = False) -> int:
-        """Tokens of all parts; the library counts the new ones."""
+    def _emitted_by(self, parts: list[str]) -> int:
+        """Tokens of all parts; the transducer counts the new ones."""
         counts = list(map(self.emitted.get, parts))
-        if None in counts:
-            new = {}
-            for part in {p for p, n in zip(parts, counts, strict=True) if n is None}:
-                if whole:
-                    new[part] = len(self.tokenizer.encode(part, add_special_tokens=False))
-                else:
-                    new[part] = len(self.tokenizer.model.tokenize(part.translate(self.letters)))
-            if len(self.emitted) > TRANSITIONS_KEPT:
-                self.emitted.clear()
-            self.emitted.update((p, n) for p, n in new.items() if len(p) <= LONGEST_KEPT)
-            counts = [new[p] if n is None else n for p, n in zip(parts, counts, strict=True)]
+        for k, part in enumerate(parts):
+            if counts[k] is None:
+                counts[k] = self.transducer.count(part.translate(self.letters))
+                if len(part) <= LONGEST_KEPT:
+                    self.emitted[part] = counts[k]
+        if len(self.emitted) > PARTS_KEPT:
+            self.emitted.clear()
         return sum(counts)
 
+    def _divided(self, text: str) -> list[str]:
+        """The parts of any text without special tokens, in the vocabulary's letters, by the library."""
+        text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        if not self.tokenizer.pre_tokenizer:
+            return [text]
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def emit(self, words: str) -> int:
         """Tokens of a text that begins and ends between words."""
-        if self.divide and PLAIN.fullmatch(words) and not any(s in words for s in self.special):
+        if self.divide and PLAIN.fullmatch(words) and not self.cut_special.search(words):
             return self._emitted_by(self.divide(words.lower()))
         found = WORD.findall(words)
         if len(found) > 1:
             return sum(map(self.emit, found))
-        return self._emitted_by(found, whole=True)
+        texts = [text for word in found for text in self.cut_special.split(word)]
+        return max(0, len(texts) - 1) + sum(self.transducer.count(part) for text in texts if text for part in self._divided(text))
 
     def read(self, chunk: str) -> ChunkMap:
         first = SPACE.search(chunk)
@@ -139,7 +146,7 @@ def token_count(tokenizer_file: str, text: str = "text") -> Column:
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        machine = CountingTransducer(definition)
+        machine = TokenCounter(definition)
         for batch in batches:
             yield pd.Series([machine.count(text) for text in batch], dtype="int64")
 

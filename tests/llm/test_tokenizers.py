@@ -17,16 +17,32 @@ def odd_texts(count, longest=14, seed=5):
 
 
 def test_counts_equal_the_library_wherever_chunks_cut(monkeypatch):
-    machine = token_counts.CountingTransducer(open(tokenizer_path(WORD_TOKENIZER), encoding="utf-8").read())
+    machine = token_counts.TokenCounter(open(tokenizer_path(WORD_TOKENIZER), encoding="utf-8").read())
     for size in (3, 7, 1 << 16):
         monkeypatch.setattr(token_counts, "CHUNK_CHARS", size)
         for text in odd_texts(1500, seed=size):
             assert machine.count(text) == len(machine.tokenizer.encode(text, add_special_tokens=False)), text
 
 
+def test_transducer_equals_the_model_on_any_letters():
+    machine = token_counts.TokenCounter(open(tokenizer_path(WORD_TOKENIZER), encoding="utf-8").read())
+    chance, model = random.Random(8), machine.tokenizer.model
+    pieces = [t.removesuffix("</w>") for t in chance.sample(sorted(model_tokens(machine)), 3000)]
+    parts = ["".join(chance.choices(pieces, k=chance.randrange(1, 4))) for _ in range(5000)]
+    parts += ["".join(chance.choices("aehinorst'!é", k=chance.randrange(1, 30))) for _ in range(5000)]
+    for part in (p.translate(machine.letters) if "é" in p else p for p in parts):
+        assert machine.transducer.count(part) == len(model.tokenize(part)), part
+    machine.transducer.STATES_KEPT = 50
+    assert all(machine.transducer.count(p) == len(model.tokenize(p)) for p in pieces[:200])
+
+
+def model_tokens(machine):
+    return {token for token in machine.transducer.tokens if token}
+
+
 def test_tokenizers_that_keep_white_space_are_refused():
     with pytest.raises(ValueError):
-        token_counts.CountingTransducer(open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read())
+        token_counts.TokenCounter(open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read())
 
 
 def test_counts_of_a_table(spark):
