@@ -129,7 +129,8 @@ def prove_rows(docs: DataFrame, present_text: str = "text") -> DataFrame:
         digest(*values, framed(F.col("text"))).alias("digest"),
         F.when(~now.eqNullSafe(F.col("text")), digest(*values, framed(now))).alias("present"),
     )
-    leaves = ranked(rows, ["doc_id", "digest"])
+    # Stored first, as a range partitioning looks at its input twice.
+    leaves = ranked(stored(rows, "row-digests"), ["doc_id", "digest"])
     levels = grow(leaves)
     sources = _roots(leaves, levels).withColumnRenamed("tree", "source").withColumn("tree", F.lit(""))
     tops = ranked(sources, ["source"])
