@@ -13,9 +13,10 @@ from ratelab.functions.util import as_col
 
 # Dates arrive day first: two-digit day, two-digit month, four-digit year.
 DATE_TEXT_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
-# A decimal number with optional sign, ASCII digits only; the second may have an exponent.
-PLAIN_NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-NUMBER_TEXT_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A decimal number with optional sign and an exponent of up to four digits, ASCII digits only.
+NUMBER_TEXT_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\z"
+# With any other exponent, these are zero: a zero, and a number with a negative exponent.
+ZERO_TEXT_PATTERN = r"\A[+-]?((0+\.?0*|\.0+)[eE][+-]?|([0-9]+\.?[0-9]*|\.[0-9]+)[eE]-)[0-9]+\z"
 # Every stored rate is a percent with eight decimal places.
 PERCENT_TYPE = "decimal(18,8)"
 
@@ -40,20 +41,6 @@ def clean_value_text(valor) -> Column:
     return F.translate(trimmed, ",", ".")
 
 
-def _number(text: Column) -> Column:
-    """Percent of a text that matches ``NUMBER_TEXT_PATTERN``, whatever its exponent.
-
-    A number's digits can't outweigh an exponent much larger than the text is long, so
-    such exponents settle the result without the cast, which fails or takes long on them.
-    """
-    exponent = F.regexp_extract(text, "[eE](.*)", 1).try_cast("double")
-    reach = F.length(text)
-    zero = text.rlike(r"\A[+-]?[0.]+[eE]") | (exponent < -reach - 9)
-    return F.when(zero, F.lit(0).cast(PERCENT_TYPE)).when(
-        exponent.isNull() | (exponent <= reach + 10), text.try_cast(PERCENT_TYPE)
-    )
-
-
 def parse_value_text(valor) -> Column:
     """Decimal percent denoted by value text, rounded half away from zero to 8 places.
 
@@ -61,10 +48,13 @@ def parse_value_text(valor) -> Column:
     ``1e-999999999`` gives 0. ``NaN``, infinity, empty text, ``1.234,56`` and magnitudes
     of 10^10 or more give null (the last because they overflow DECIMAL(18,8)).
     """
-    # Most text has neither space around it nor an exponent, which saves looking for them.
+    # Most text has no space around it, which saves the trimming. Larger exponents settle the
+    # result alone (only ten thousand digits could outweigh one); a cast of them fails or takes long.
     plain, trimmed = F.translate(as_col(valor), ",", "."), clean_value_text(valor)
-    return F.when(plain.rlike(PLAIN_NUMBER_PATTERN), plain.try_cast(PERCENT_TYPE)).when(
-        trimmed.rlike(NUMBER_TEXT_PATTERN), _number(trimmed)
+    return (
+        F.when(plain.rlike(NUMBER_TEXT_PATTERN), plain.try_cast(PERCENT_TYPE))
+        .when(trimmed.rlike(NUMBER_TEXT_PATTERN), trimmed.try_cast(PERCENT_TYPE))
+        .when(trimmed.rlike(ZERO_TEXT_PATTERN), F.lit(0).cast(PERCENT_TYPE))
     )
 
 
