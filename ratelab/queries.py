@@ -25,6 +25,7 @@ from ratelab.operators import checks as check_ops
 from ratelab.plans import backfill as backfill_plans
 from ratelab.plans import commit as commit_plans
 from ratelab.plans import inflation as inflation_plans
+from ratelab.plans import known as known_plans
 from ratelab.plans import landing as landing_plans
 from ratelab.plans import layers as layer_plans
 from ratelab.plans import named as named_plans
@@ -142,6 +143,24 @@ def amount_restatement(
     return inflation_plans.restate_amounts(debts, growth, ["o_orderkey"])
 
 
+def rates_known_at_events(spark: SparkSession, data_dir: str, series_name: str | None = None) -> DataFrame:
+    """Each event with the latest rate, and the latest inflation, that had been loaded by its time.
+
+    By default the rate series listed first of those that share a month with their deflator is used.
+    """
+    t = Tables(spark, data_dir)
+    names = rate_series_pair(t.series_catalog, t.proposed_observations, series_name)
+    steps = known_plans.latest_known_steps(t.landed_observations.where(F.col("series_name").isin(*names)))
+    each = F.explode(F.array(*map(F.lit, names))).alias("series_name")
+    return known_plans.known_at(t.events.select("event_id", F.col("ts").cast("timestamp").alias("at"), each), steps)
+
+
+def correction_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly real rates that were published on a value corrected since, and for how long."""
+    t = Tables(spark, data_dir)
+    return known_plans.correction_exposure(t.landed_observations, t.series_catalog)
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivery, from the manifest to the values in force."""
     t = Tables(spark, data_dir)
