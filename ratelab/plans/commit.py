@@ -1,10 +1,11 @@
 """One run's bronze, silver and gold committed together.
 
-A run writes the bronze rows it adds into a partition of its own, and silver and gold
-into its own version folder. Nothing is visible until the run appends one row to the
-commit log; readers resolve the layers through the log, so they see the last committed
-run whole or not at all. Bronze stays insert-only: its table holds the partitions of all
-committed runs, so no run copies earlier rows. What a failed gate leaves, nobody reads.
+A run writes the bronze rows it adds, and the silver rows of the series they belong to, into
+partitions of its own, and gold into its own version folder. Nothing is visible until the run
+appends one row to the commit log; readers resolve the layers through the log, so they see the
+last committed run whole or not at all. Bronze stays insert-only: its table holds the partitions
+of all committed runs. Silver holds each series as the last committed run that touched it left it.
+So no run copies rows that it doesn't change. What a failed gate leaves, nobody reads.
 """
 
 from __future__ import annotations
@@ -44,25 +45,34 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def _standing_silver(spark: SparkSession, root: str, commits: DataFrame) -> DataFrame:
+    """Each series' rows from the last committed run that rebuilt it."""
+    run_id = COMMIT_LOG["run_id"]
+    names = _read_or_empty(spark, f"{root}/silver_series", T.StructType([SILVER.schema["series_name"], run_id]))
+    last = latest_per_key(names.join(commits, "run_id"), ["series_name"], ["committed_at", "run_id"])
+    last = last.select("series_name", "run_id")
+    # One id for each run at most; with them, the scan skips runs that later ones replaced.
+    runs = [r.run_id for r in last.select("run_id").distinct().collect()]
+    stored = _read_or_empty(spark, f"{root}/silver", T.StructType([*SILVER.schema.fields, run_id]))
+    return stored.where(F.col("run_id").isin(runs)).join(last, ["series_name", "run_id"], "left_semi").select(*SILVER.columns)
+
+
 def committed_layers(spark: SparkSession, root: str) -> dict:
     """The bronze, silver and gold tables of the last committed run (empty before any), and its ``run_id``."""
     commits = _read_or_empty(spark, f"{root}/_commits", COMMIT_LOG)
     last = commits.orderBy(F.desc("committed_at"), F.desc("run_id")).first()
     added = _read_or_empty(spark, f"{root}/bronze", T.StructType([*BRONZE_VERSION.fields, COMMIT_LOG["run_id"]]))
-    tables = {
-        name: _read_or_empty(spark, f"{last.version}/{name}", layer.schema) if last else spark.createDataFrame([], layer.schema)
-        for name, layer in (("silver", SILVER), ("gold", GOLD))
-    }
+    gold = _read_or_empty(spark, f"{last.version}/gold", GOLD.schema) if last else spark.createDataFrame([], GOLD.schema)
     bronze = added.join(commits.select("run_id"), "run_id", "left_semi").select(*BRONZE_VERSION.fieldNames())
-    return {"bronze": bronze, **tables, "run_id": last and last.run_id}
+    silver = _standing_silver(spark, root, commits)
+    return {"bronze": bronze, "silver": silver, "gold": gold, "run_id": last and last.run_id}
 
 
 def commit_run(spark: SparkSession, landing: DataFrame, catalog: DataFrame, root: str) -> str:
     """Load landing files through all layers into a new version, gate each, then commit it.
 
     Bronze takes good files as the quarantining load does. Silver keeps the latest read of
-    each series date; series without new rows are copied from the last version. Gold is
-    rebuilt from silver, so that it follows the catalog. Returns the run id. A run that adds
+    each series date; only series with new rows are written. Gold is rebuilt from silver, so that it follows the catalog. Returns the run id. A run that adds
     no row commits nothing and returns the id of the last run that did.
     """
     run_time = dt.datetime.now(dt.timezone.utc)
@@ -89,10 +99,13 @@ def commit_run(spark: SparkSession, landing: DataFrame, catalog: DataFrame, root
     typed = with_typed_columns(rows).where(F.col("reference_date").isNotNull() & F.col("value_pct").isNotNull())
     winners = latest_per_key(typed, list(SILVER.keys), ["ingested_at", "modified_at", "source_file"], ["value_pct"])
     rebuilt = conform(winners.withColumn("updated_at", F.lit(run_time)), SILVER)
-    standing = before["silver"].join(touched, "series_name", "left_anti")
-    silver = layer_plans.stage(spark, standing.unionByName(rebuilt), f"{version}/silver")
-    layer_plans.gate(silver, SILVER, "silver")
+    rebuilt = layer_plans.stage(spark, rebuilt, f"{root}/silver/run_id={run_id}")
+    layer_plans.stage(spark, touched, f"{root}/silver_series/run_id={run_id}")
+    # The runs that wrote the other series gated them; beside those, new rows may all be untypable.
+    if not (before["run_id"] and rebuilt.isEmpty()):
+        layer_plans.gate(rebuilt, SILVER, "silver")
 
+    silver = before["silver"].join(touched, "series_name", "left_anti").unionByName(rebuilt)
     gold = layer_plans.stage(spark, layer_plans.gold_batch(silver, catalog, run_time), f"{version}/gold")
     layer_plans.gate(gold, GOLD, "gold")
 

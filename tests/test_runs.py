@@ -204,6 +204,25 @@ def test_commits_keep_series_without_new_files(spark, catalog):
     assert [layer[name].count() for name in ("bronze", "silver", "gold")] == [39 + 13, 39, 13]
     stamps = layer["silver"].groupBy("series_name").agg(F.min("updated_at").alias("at")).orderBy("at").collect()
     assert [r.series_name for r in stamps] == ["I", "R"] and stamps[0]["at"] < stamps[1]["at"]
+    written = spark.read.parquet(f"{root}/silver").groupBy("run_id", "series_name").count().collect()
+    assert sorted((r.series_name, r["count"]) for r in written) == [("I", 13), ("R", 26), ("R", 26)]
+
+
+def test_a_commit_that_fails_leaves_the_last_one_in_force(spark, catalog):
+    root = layer_paths(spark, "commit").root
+    untypable = [("/initial/R.json", payload(["01"], "none"))]
+    with pytest.raises(DataQualityError):
+        commit.commit_run(spark, landing(spark, untypable), catalog, root)
+    assert commit.committed_layers(spark, root)["silver"].isEmpty()
+    first = commit.commit_run(spark, landing(spark, CLEAN), catalog, root)
+    silver = sorted(commit.committed_layers(spark, root)["silver"].collect())
+    # An inflation of -100 % leaves no real rate, so the gold gate stops this run after silver is written.
+    with pytest.raises(DataQualityError):
+        commit.commit_run(spark, landing(spark, [("/worse/I.json", payload(["01"], "-100"))]), catalog, root)
+    after = commit.committed_layers(spark, root)
+    assert after["run_id"] == first and sorted(after["silver"].collect()) == silver and len(silver) == 39
+    assert commit.commit_run(spark, landing(spark, [("/new/S.json", payload(["01"], "none"))]), catalog, root) != first
+    assert sorted(commit.committed_layers(spark, root)["silver"].collect()) == silver
 
 
 def test_row_counts_cover_series_without_rates(spark, catalog, tmp_path):
