@@ -1,5 +1,8 @@
 """Payload verdicts and item texts, checked on small payloads written here."""
 
+import pyarrow as pa
+
+from ratelab.functions import payload
 from ratelab.functions.payload import inspect_payload
 
 
@@ -44,3 +47,13 @@ def test_drift_facts():
 def test_non_arrays_have_no_items():
     for text in ["", "[3]", "{}", "[{"]:
         assert inspect_payload(text.encode())["items"] is None
+
+
+def test_results_leave_every_few_megabytes_of_payload():
+    # Made-up files of more than half the bytes after which results are handed on.
+    content = b'[{"data":"a","valor":"1"}' + b" " * (payload.RESULT_BYTES * 2 // 3) + b"]"
+    parts = list(payload._inspected(iter([pa.array([content, None, content, content])]), True, payload._ARROW_PAYLOAD))
+    assert [len(part) for part in parts] == [3, 1]
+    found = [row for part in parts for row in part.to_pylist()]
+    assert [row["verdict"] for row in found] == ["valid", "blank", "valid", "valid"]
+    assert found[3]["items"] == [{"data": "a", "valor": "1"}]
