@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ratelab.functions.payload import inspect, inspect_payload
-from ratelab.operators import approx
+from ratelab.operators import approx, checks
 from ratelab.plans import landing, observations, rates, series
 
 D = dt.date
@@ -136,3 +136,32 @@ def test_a_correction_revises_its_month_and_later_windows(spark):
     with pytest.raises(Exception, match="two rates in one month"):
         twice = [*old, ("I", D(2021, 1, 9), "0.3", "/f", T1)]
         rates.revised_rates(typed(spark, twice), typed(spark, old), catalog(spark)).collect()
+
+
+def _deepest_nodes(df):
+    """Names of a plan's aggregates and exchanges, from the input upwards."""
+    lines = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    return [n for line in reversed(lines) for n in ("SortAggregate", "HashAggregate", "Exchange", "Repartition") if n in line]
+
+
+def test_reports_of_files_sort_only_counted_rows(spark):
+    # Made-up raw rows: one file read twice, and one that names two series.
+    at = [dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2)]
+    rows = [("A", "01/02/2020", "1", "/a.json", at[0], 0), ("A", "03/02/2020", "1", "/a.json", at[1], 0),
+            ("A", "x", "1", "/b.json", at[0], 0), ("B", None, "1", "/b.json", at[0], 1)]
+    raw = spark.createDataFrame(rows, RAW)
+    landing = spark.createDataFrame([("/a.json",)], "path string")
+    files, gone = observations.file_lineage_summary(raw), observations.landing_retention_audit(raw, landing)
+    found = {r.source_file: (r.series_name, r.reads, r.rows, r.min_date, r.max_date) for r in files.collect()}
+    assert found == {"/a.json": ("A", 2, 2, dt.date(2020, 2, 1), dt.date(2020, 2, 3)), "/b.json": ("B", 1, 2, None, None)}
+    assert [(r.source_file, r.series_name, r.rows) for r in gone.collect()] == [("/b.json", "B", 2)]
+    for report in (files, gone):
+        assert next(n for n in _deepest_nodes(report) if n.endswith("Aggregate")) == "HashAggregate"
+
+
+def test_keys_are_dealt_to_tasks_before_they_are_counted(spark):
+    raw = spark.createDataFrame([("A", None), ("A", None), ("B", "x")], "series_name string, data string")
+    keys = ["series_name", "data"]
+    assert [tuple(r) for r in observations.repeated_keys(raw, keys).collect()] == [("A", None, 2)]
+    for counts in (observations.repeated_keys(raw, keys), checks.gate_summary(raw, "raw", keys, keys)):
+        assert _deepest_nodes(counts)[0] in ("Exchange", "Repartition")
