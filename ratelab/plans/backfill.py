@@ -10,14 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelab.operators.checks import dealt_by_key
 from ratelab.plans.observations import typed_good_rows
 
 LOAD, REQUEST = "load", "request"
 
 
 def _usable_dates(rows: DataFrame) -> DataFrame:
+    """``series_name, reference_date`` of the rows that can be typed, each once.
+
+    One block of a file holds many series with long histories, so a task that reads it
+    would keep millions of dates: they are dealt out before repeats are dropped.
+    """
+    key = ["series_name", "reference_date"]
     lineage = {c: F.lit(None) for c in ("ingested_at", "item_no") if c not in rows.columns}
-    return typed_good_rows(rows.withColumns(lineage)).select("series_name", "reference_date").distinct()
+    return dealt_by_key(typed_good_rows(rows.withColumns(lineage)).select(*key), key).distinct()
 
 
 def backfill_plan(catalog: DataFrame, landed: DataFrame, offered: DataFrame) -> DataFrame:

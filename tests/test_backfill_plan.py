@@ -50,3 +50,12 @@ def test_nothing_to_plan(spark):
     catalog = [("s0", "daily", DAY), ("m", "monthly", DAY)]
     assert planned(spark, catalog, {("s0", DAY)}, {("s0", DAY)}) == set()
     assert planned(spark, catalog, set(), {("unlisted", DAY)}) == set()
+
+
+def test_dates_are_dealt_to_tasks_before_repeats_are_dropped(spark):
+    raw = "series_name string, data string, valor string, source_file string, item_no int"
+    rows = spark.createDataFrame([("s0", f"{DAY:%d/%m/%Y}", "1", "/f", 0)], raw)
+    series = spark.createDataFrame([("s0", "daily", DAY)], "series_name string, frequency string, listed_on date")
+    plan = backfill_plan(series, rows, rows)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    typed = [k for k, line in enumerate(plan) if "RepartitionByExpression" in line]
+    assert typed and all("Aggregate [series_name" in plan[k - 1] for k in typed)
