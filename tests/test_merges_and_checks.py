@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratelab.errors import DataQualityError
 from ratelab.operators import checks
-from ratelab.operators.merges import append_new_rows, insert_new, upsert, upsert_into
+from ratelab.operators.merges import append_first_rows, append_new_rows, insert_new, upsert, upsert_into
 from ratelab.session import shared_dir
 from ratelab.sources.layers import BRONZE, SILVER, read_layer
 
@@ -53,6 +53,18 @@ def test_stored_insert_only_rerun_adds_nothing(spark):
     assert sorted(r.valor for r in read_layer(spark, path, BRONZE).collect()) == ["1", "2"]
 
 
+def test_batch_with_repeated_keys_stores_the_first_row_of_each_new_key(spark):
+    path = fresh(spark, "bronze")
+    rows = [("S", "01/01/2020", "2", "/x/S.json", T1, 0), ("S", "01/01/2020", "1", "/x/S.json", T0, 5),
+            ("S", "01/01/2020", "3", "/x/S.json", T0, 6), ("T", "01/01/2020", "4", "/x/T.json", T0, 0)]
+    batch = spark.createDataFrame(rows, RAW + ", item_no int")
+    later = spark.createDataFrame([("S", "01/01/2020", "0", "/x/S.json", T0, 0), ("S", "02/01/2020", "5", "/x/S.json", T1, 1)],
+                                  batch.schema)
+    for each in (batch, later, batch):
+        append_first_rows(spark, path, BRONZE, each, ("ingested_at", "item_no"), ("series_name", "source_file"))
+    assert sorted(r.valor for r in read_layer(spark, path, BRONZE).collect()) == ["1", "4", "5"]
+
+
 def test_stored_upsert_rewrites_only_touched_partitions(spark):
     path = fresh(spark, "silver")
     first = spark.createDataFrame([("S", dt.date(2019, 5, 1), Decimal("1"), "a", T0),
